@@ -10,15 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ENRICHED_ORDER = [
-    F.col("severity").desc_nulls_last(),
-    F.col("id").asc_nulls_first(),
-    F.col("indicator_pos").asc_nulls_first(),
-    F.col("ttp_pos").asc_nulls_first(),
-    F.col("tactic_pos").asc_nulls_first(),
-]
 
-NEWEST_FIRST_ORDER = [F.col("first_event_time").desc_nulls_last(), F.col("id").asc_nulls_first()]
+
+def enriched_order() -> list[Column]:
+    """Severity descending (nulls last), then the row key ascending (nulls first)."""
+    return [
+        F.col("severity").desc_nulls_last(),
+        F.col("id").asc_nulls_first(),
+        F.col("indicator_pos").asc_nulls_first(),
+        F.col("ttp_pos").asc_nulls_first(),
+        F.col("tactic_pos").asc_nulls_first(),
+    ]
+
+
+def newest_first_order() -> list[Column]:
+    """Latest first event first (nulls last), then id ascending."""
+    return [F.col("first_event_time").desc_nulls_last(), F.col("id").asc_nulls_first()]
 
 
 def top_rows(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
@@ -29,7 +36,7 @@ def top_rows(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank")
 
 def top_by_severity(enriched: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` enriched rows of highest severity, row key breaking ties."""
-    return top_rows(enriched, ENRICHED_ORDER, n)
+    return top_rows(enriched, enriched_order(), n)
 
 
 def preview(df: DataFrame, order_by: list[Column], n: int = 5) -> DataFrame:
@@ -41,7 +48,7 @@ def page_alerts(alerts: DataFrame, rows: int = 9999, start: int = 0) -> DataFram
 
     ``position`` is the 0-based place in the full order.
     """
-    page = alerts.orderBy(*NEWEST_FIRST_ORDER).offset(start).limit(rows) if start else \
-        alerts.orderBy(*NEWEST_FIRST_ORDER).limit(rows)
-    number = F.row_number().over(Window.orderBy(*NEWEST_FIRST_ORDER))
+    ordered = alerts.orderBy(*newest_first_order())
+    page = ordered.offset(start).limit(rows) if start else ordered.limit(rows)
+    number = F.row_number().over(Window.orderBy(*newest_first_order()))
     return page.withColumn("position", (number - 1 + F.lit(start)).cast("bigint"))
