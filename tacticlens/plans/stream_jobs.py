@@ -34,10 +34,8 @@ def stream_enrich_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_tactic_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tactic counts kept current while the alert stream is processed."""
     root = work_folder(spark, "tactic_counts")
-    deltas = os.path.join(root, "deltas")
-    run_tactic_counts(spark, table_path(folder, "alerts"), read_techniques(spark, folder), deltas,
-                      os.path.join(root, "_progress"))
-    return read_tactic_counts(spark, deltas)
+    run_tactic_counts(spark, table_path(folder, "alerts"), read_techniques(spark, folder), root)
+    return read_tactic_counts(spark, root)
 
 
 def incremental_enrichment(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,117 +1,118 @@
 """Tactic counts maintained while alerts stream in, newer versions replacing older ones.
 
-Per alert id, a state entry holds the version last counted and that
-version's enriched-row count per tactic.  When a newer version arrives the
-stateful step emits the difference (new count minus old count per
-tactic); older or repeated versions emit nothing.  The state lives in the
-query checkpoint, so a restart resumes without counting anything twice.
-
-Each micro-batch's summed differences are written to a table partition
-named by the batch id, with dynamic partition overwrite, so a batch that is
-replayed after a failure replaces its own partition instead of adding to
-it.  The published counts are the sums over all partitions.
+State is a compact table of each alert's counted version and its
+enriched-row count per tactic (``id, version, tactics map``), partitioned by
+a hash bucket of the id.  For every micro-batch:
+
+1. the newest version per id in the batch is enriched and counted per tactic;
+2. it is compared with the stored version of the ids, reading only the
+   buckets the batch touches; ids whose version is new are the changes;
+3. the count changes (new counts minus the stored counts of those ids) are
+   summed per bucket and tactic and written to a table partitioned by
+   batch id and bucket;
+4. the changed ids' entries replace the stored ones in their buckets.
+
+Everything runs as joins and aggregations on the JVM.  Step 3 is written
+before step 4 and both derive from the state as it was before the batch,
+with dynamic partition overwrite, so a batch replayed after a failure, even
+one stopped between buckets, publishes each bucket's change exactly once.
+The published counts are the sums of all changes.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections import Counter
+import os
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
-from tacticlens.functions.extract import technique_from_ttp
-from tacticlens.operators.enrichment import technique_dimension
-from tacticlens.operators.filters import ALL_TYPES
-from tacticlens.operators.joins import CATALOG_BROADCAST_ROWS, broadcast_if_small
+from tacticlens.operators.enrichment import enrich_alerts
+from tacticlens.operators.versions import latest_versions
+from tacticlens.sources.current_table import DEFAULT_BUCKETS, bucket_of
 from tacticlens.streaming.source import alert_stream, run_until_caught_up
 
-DELTA_SCHEMA = "tactic string, delta long"
-STATE_SCHEMA = "version long, tactics string"
+COUNTS_TYPE = "map<string,bigint>"
 
 
-def version_tactic_rows(stream: DataFrame, catalog: DataFrame, alert_type: str = "CB_ANALYTICS") -> DataFrame:
-    """One row per enriched row of each record, plus a row for records with none.
+def version_contributions(batch: DataFrame, catalog: DataFrame, alert_type: str = "CB_ANALYTICS",
+                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``(bucket, id, version, tactics)`` for the newest version of each id in ``batch``.
 
-    ``tactic`` is null on rows that do not count (no technique, another
-    alert type, or a technique without tactic), so every version reaches
-    the stateful step even when it counts nothing.
+    ``tactics`` maps each tactic to the version's enriched-row count; a
+    version that counts nothing has an empty map.
     """
-    indicators = stream.select(
-        "id", F.unix_micros("last_update_time").alias("version"), "type",
-        F.posexplode_outer("threat_indicators").alias("indicator_pos", "_ind"))
-    tags = indicators.select("id", "version", "type", "indicator_pos",
-                             F.posexplode_outer("_ind.ttps").alias("ttp_pos", "_tag"))
-    counted = F.lit(True) if alert_type == ALL_TYPES else (F.col("type") == F.lit(alert_type))
-    tags = tags.withColumn("_technique", F.when(counted, technique_from_ttp("_tag")))
-    dim = broadcast_if_small(technique_dimension(catalog), CATALOG_BROADCAST_ROWS)
-    joined = tags.join(dim, tags["_technique"] == dim["technique_id"], "left")
-    return joined.select("id", "version", "indicator_pos", "ttp_pos", "tactic_pos", "tactic")
-
-
-def _tactic_deltas(key, frames, state):
-    rows = pd.concat(list(frames), ignore_index=True)
-    newest = int(rows["version"].max())
-    old = {}
-    if state.exists:
-        seen_version, seen = state.get
-        if seen_version >= newest:
-            return
-        old = json.loads(seen)
-    current = rows[(rows["version"] == newest) & rows["tactic"].notna()]
-    current = current.drop_duplicates(["indicator_pos", "ttp_pos", "tactic_pos"])
-    new = dict(Counter(current["tactic"]))
-    state.update((newest, json.dumps(new, sort_keys=True)))
-    deltas = {t: new.get(t, 0) - old.get(t, 0) for t in set(new) | set(old)}
-    deltas = {t: d for t, d in deltas.items() if d}
-    if deltas:
-        yield pd.DataFrame({"tactic": list(deltas), "delta": list(deltas.values())})
-
-
-def tactic_deltas(rows: DataFrame) -> DataFrame:
-    """Per-tactic count changes caused by new alert versions (stateful, keyed by id).
-
-    The state function is shipped to the Python workers by value, so they
-    need pandas but not this package.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return rows.groupBy("id").applyInPandasWithState(
-        _tactic_deltas, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def read_tactic_counts(spark: SparkSession, deltas_path: str) -> DataFrame:
-    """The published counts: ``(tactic, count)`` for tactics with a positive count."""
+    newest = latest_versions(batch)
+    rows = enrich_alerts(newest, catalog, alert_type).where(F.col("tactic").isNotNull())
+    per_tactic = rows.groupBy("id", "tactic").agg(F.count(F.lit(1)).alias("n"))
+    per_id = per_tactic.groupBy("id").agg(
+        F.map_from_entries(F.collect_list(F.struct("tactic", "n"))).alias("tactics"))
+    versions = newest.select("id", F.col("last_update_time").alias("version"))
+    return (versions.join(per_id, "id", "left")
+            .select(bucket_of("id", buckets).alias("bucket"), "id", "version",
+                    F.coalesce("tactics", F.create_map().cast(COUNTS_TYPE)).alias("tactics")))
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        deltas = spark.read.parquet(deltas_path)
+        return spark.read.parquet(path)
     except AnalysisException:
+        return None
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalog: DataFrame, root: str,
+                alert_type: str = "CB_ANALYTICS", buckets: int = DEFAULT_BUCKETS) -> None:
+    state_path = os.path.join(root, "contributions")
+    deltas_path = os.path.join(root, "deltas")
+    incoming = version_contributions(batch, catalog, alert_type, buckets).checkpoint()
+    touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
+    if not touched:
+        return
+    stored = _read_or_none(spark, state_path)
+    changed = incoming.withColumn("old_tactics", F.lit(None).cast(COUNTS_TYPE))
+    if stored is not None:
+        previous = stored.where(F.col("bucket").isin(touched)).select(
+            "id", F.col("version").alias("old_version"), F.col("tactics").alias("old_tactics"))
+        changed = (incoming.join(previous, "id", "left")
+                   .where(F.col("old_version").isNull() | (F.col("version") > F.col("old_version")))
+                   .drop("old_version"))
+    changed = changed.checkpoint()
+    added = changed.select("bucket", F.explode("tactics").alias("tactic", "n"))
+    removed = changed.select("bucket", F.explode("old_tactics").alias("tactic", "n")).withColumn("n", -F.col("n"))
+    deltas = (added.unionByName(removed).groupBy("bucket", "tactic").agg(F.sum("n").alias("delta"))
+              .where(F.col("delta") != 0).withColumn("batch_id", F.lit(batch_id)))
+    (deltas.repartition("bucket").write.partitionBy("batch_id", "bucket")
+     .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(deltas_path))
+    entries = changed.select("bucket", "id", "version", "tactics")
+    if stored is not None:
+        kept = (stored.where(F.col("bucket").isin(touched))
+                .join(changed.select("id"), "id", "left_anti").select(*entries.columns))
+        entries = kept.unionByName(entries)
+    entries = entries.checkpoint()
+    (entries.repartition("bucket").write.partitionBy("bucket")
+     .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(state_path))
+
+
+def read_tactic_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The published counts: ``(tactic, count)`` for every tactic with a positive count."""
+    deltas = _read_or_none(spark, os.path.join(root, "deltas"))
+    if deltas is None:
         return spark.createDataFrame([], "tactic string, count long")
     counts = deltas.groupBy("tactic").agg(F.sum("delta").cast("long").alias("count"))
     return counts.where(F.col("count") > 0)
 
 
-def stream_tactic_counts(spark: SparkSession, source: str, catalog: DataFrame, deltas_path: str,
-                         checkpoint: str, max_files_per_trigger: int | None = None):
-    """Process every file now in ``source``, publishing each batch's count changes."""
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("tactic").agg(F.sum("delta").alias("delta"))
-         .where(F.col("delta") != 0)
-         .withColumn("batch_id", F.lit(batch_id))
-         .coalesce(1)
-         .write.partitionBy("batch_id")
-         .option("partitionOverwriteMode", "dynamic")
-         .mode("overwrite").parquet(deltas_path))
-
-    rows = version_tactic_rows(alert_stream(spark, source, max_files_per_trigger), catalog)
-    query = (tactic_deltas(rows).writeStream
-             .foreachBatch(publish)
-             .option("checkpointLocation", checkpoint)
-             .outputMode("update")
+def stream_tactic_counts(spark: SparkSession, source: str, catalog: DataFrame, root: str,
+                         alert_type: str = "CB_ANALYTICS", buckets: int = DEFAULT_BUCKETS,
+                         max_files_per_trigger: int | None = None):
+    """Process every alert file now in ``source``, publishing each batch's count changes."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(spark, batch, batch_id, catalog, root, alert_type, buckets)
+
+    query = (alert_stream(spark, source, max_files_per_trigger).writeStream
+             .foreachBatch(process)
+             .option("checkpointLocation", os.path.join(root, "_progress"))
              .trigger(availableNow=True)
              .start())
     run_until_caught_up(query)

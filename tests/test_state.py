@@ -91,19 +91,31 @@ def test_stream_enrichment_keeps_every_version(spark, scratch):
 
 def test_stream_tactic_counts_follow_new_versions(spark, scratch):
     parts = batches(spark)
-    deltas, ckpt = os.path.join(scratch, "deltas"), os.path.join(scratch, "ckpt")
+    root = os.path.join(scratch, "state")
     src = stage_files(spark, scratch, parts[:1])
-    stream_tactic_counts(spark, src, golden.catalog(spark), deltas, ckpt)
-    first = {r.tactic: r["count"] for r in read_tactic_counts(spark, deltas).collect()}
+    stream_tactic_counts(spark, src, golden.catalog(spark), root, buckets=4)
+    first = {r.tactic: r["count"] for r in read_tactic_counts(spark, root).collect()}
     assert first == {"execution": 4, "persistence": 2, "privilege-escalation": 1}
     stage_files(spark, scratch, parts[1:], start=1)
-    stream_tactic_counts(spark, src, golden.catalog(spark), deltas, ckpt, max_files_per_trigger=1)
+    stream_tactic_counts(spark, src, golden.catalog(spark), root, buckets=4, max_files_per_trigger=1)
     expected = A.count_by_tactic(enrich_alerts(latest_versions(all_rows(spark)), golden.catalog(spark)))
-    got = {r.tactic: r["count"] for r in read_tactic_counts(spark, deltas).collect()}
+    got = {r.tactic: r["count"] for r in read_tactic_counts(spark, root).collect()}
     assert got == {r.tactic: r["count"] for r in expected.collect()}
     assert got == {"execution": 1, "persistence": 1}
 
 
+def test_tactic_count_batch_replay_is_idempotent(spark, scratch):
+    from tacticlens.streaming.tactic_counts import apply_batch
+    parts = batches(spark)
+    root = os.path.join(scratch, "state")
+    apply_batch(spark, parts[0], 0, golden.catalog(spark), root, buckets=4)
+    apply_batch(spark, parts[1], 1, golden.catalog(spark), root, buckets=4)
+    apply_batch(spark, parts[1], 1, golden.catalog(spark), root, buckets=4)
+    got = {r.tactic: r["count"] for r in read_tactic_counts(spark, root).collect()}
+    expected = A.count_by_tactic(enrich_alerts(latest_versions(parts[0].unionByName(parts[1])), golden.catalog(spark)))
+    assert got == {r.tactic: r["count"] for r in expected.collect()}
+
+
 def test_incremental_enrichment_matches_full_rebuild(spark, scratch):
     parts = batches(spark)
     root = os.path.join(scratch, "state")
