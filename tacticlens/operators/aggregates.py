@@ -103,50 +103,57 @@ def devices_by_technique(enriched: DataFrame, max_items: int | None = None) -> D
     return lists.withColumn("devices_text", join_list("devices", DEVICE_LIST_SEP))
 
 
-def alert_actions_by_technique(enriched: DataFrame, max_items: int | None = None) -> DataFrame:
+def alert_actions_by_technique(enriched: DataFrame, max_items: int | None = None,
+                               with_row_count: bool = False) -> DataFrame:
     """Per technique, the distinct (device, alert, action) labels, newest alert first.
 
     ``score`` counts the distinct combinations; with ``max_items`` the list
     keeps the newest labels but the score stays the full count.
+    ``with_row_count`` adds ``row_count``, the technique's enriched rows,
+    from the same aggregation.
     """
     combos = (enriched.groupBy("technique_id", "device_name", "id", "sensor_action")
-              .agg(F.max("first_event_time").alias("_newest"))
+              .agg(F.max("first_event_time").alias("_newest"), F.count(F.lit(1)).alias("_rows"))
               .withColumn("_label", alert_action_label("id", "sensor_action")))
     keys = newest_first_key("_newest") + [F.col("_label")]
-    return _scored_lists(combos, "_label", keys, max_items)
+    return _scored_lists(combos, "_label", keys, max_items, with_row_count)
 
 
-def alert_ids_by_technique(enriched: DataFrame, dedupe: bool = False, max_items: int | None = None) -> DataFrame:
+def alert_ids_by_technique(enriched: DataFrame, dedupe: bool = False, max_items: int | None = None,
+                           with_row_count: bool = False) -> DataFrame:
     """Per technique, the alert id of every enriched row, newest first.
 
     Repeats are kept (one per indicator, tag and tactic row), so ``score``
     equals the technique's row count.  ``dedupe`` keeps each id once and
     scores distinct alerts.  ``max_items`` caps the list, not the score.
+    ``with_row_count`` adds ``row_count``, the technique's enriched rows.
     """
     if dedupe:
-        rows = enriched.groupBy("technique_id", "id").agg(F.max("first_event_time").alias("_newest"))
-        keys = newest_first_key("_newest") + [F.col("id")]
+        rows = enriched.groupBy("technique_id", "id").agg(
+            F.max("first_event_time").alias("_newest"), F.count(F.lit(1)).alias("_rows"))
     else:
-        rows = enriched.select("technique_id", "id", F.col("first_event_time").alias("_newest"))
-        keys = newest_first_key("_newest") + [F.col("id")]
-    return _scored_lists(rows, "id", keys, max_items)
+        rows = enriched.select("technique_id", "id", F.col("first_event_time").alias("_newest"),
+                               F.lit(1).cast("bigint").alias("_rows"))
+    keys = newest_first_key("_newest") + [F.col("id")]
+    return _scored_lists(rows, "id", keys, max_items, with_row_count)
 
 
-def _scored_lists(rows: DataFrame, value: str, keys, max_items: int | None) -> DataFrame:
+def _scored_lists(rows: DataFrame, value: str, keys, max_items: int | None, with_row_count: bool) -> DataFrame:
+    counts = [F.count(F.lit(1)).alias("score"), F.sum("_rows").alias("row_count")]
     if max_items is None:
-        lists = rows.groupBy("technique_id").agg(
-            F.count(F.lit(1)).alias("score"), ordered_list(value, keys).alias("alerts"))
+        lists = rows.groupBy("technique_id").agg(*counts, ordered_list(value, keys).alias("alerts"))
     else:
         # Score from an uncapped count; the list from the newest rows only.
         # Spark runs the rank filter as a window group limit before the
         # shuffle, so a dominant technique never sends all its rows to one task.
-        scores = rows.groupBy("technique_id").agg(F.count(F.lit(1)).alias("score"))
+        scores = rows.groupBy("technique_id").agg(*counts)
         rank = F.row_number().over(Window.partitionBy("technique_id").orderBy(*keys))
         newest = rows.withColumn("_rank", rank).where(F.col("_rank") <= max_items)
         capped = newest.groupBy("technique_id").agg(ordered_list(value, keys).alias("alerts"))
         lists = scores.join(capped, "technique_id", "left")
+    extra = ["row_count"] if with_row_count else []
     return lists.select(
-        "technique_id", "score", "alerts", join_list("alerts", ALERT_LIST_SEP).alias("alerts_text"))
+        "technique_id", "score", "alerts", join_list("alerts", ALERT_LIST_SEP).alias("alerts_text"), *extra)
 
 
 def technique_counts_and_alerts(enriched: DataFrame, keys: list[str]) -> DataFrame:

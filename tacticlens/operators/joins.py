@@ -18,13 +18,33 @@ CATALOG_BROADCAST_ROWS = 200_000
 REPORT_BROADCAST_ROWS = 50_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+# Outcomes of earlier size checks: (session, plan hash, input files, bound) -> (plan, small?).
+_SIZE_CHECKS: dict[tuple, tuple[DataFrame, bool]] = {}
+_SIZE_CHECKS_KEPT = 64
+
+
+def _is_small(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, remembered per plan and input files.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the side turns out to be large.
+    The count reads at most ``max_rows + 1`` rows, so it stays cheap even
+    when the side turns out to be large.  A plan over the same files gives
+    the same rows, so the outcome is reused by later jobs of the session;
+    rewritten inputs list other files and are counted again.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    seen = _SIZE_CHECKS.get(key)
+    if seen is not None and seen[0].sameSemantics(df):
+        return seen[1]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if len(_SIZE_CHECKS) >= _SIZE_CHECKS_KEPT:
+        _SIZE_CHECKS.pop(next(iter(_SIZE_CHECKS)))
+    _SIZE_CHECKS[key] = (df, small)
+    return small
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    if _is_small(df, max_rows):
         return F.broadcast(df)
     return df
 

@@ -41,18 +41,20 @@ WATCHLIST_DESCRIPTION = "Watchlist reports"
 
 def _document(rows: DataFrame, layer: str, entry: Column, keys: list[Column], name: str | None,
               description: str, version: str = ANALYTICS_VERSION, colors=ANALYTICS_GRADIENT,
-              sorting: int | None = ANALYTICS_SORTING, max_value: DataFrame | None = None,
+              sorting: int | None = ANALYTICS_SORTING, max_of: str | None = None,
               group_by: list[str] | None = None) -> DataFrame:
+    """Collect ``entry`` per row, ordered by ``keys``, into one document per group.
+
+    ``max_of`` names the column whose largest value becomes ``maxValue``; it
+    is taken in the same aggregation as the entries, so the rows are
+    computed once.
+    """
     group_by = group_by or []
-    entries = ordered_list(entry, keys).alias("_entries")
-    if group_by:
-        agg = rows.groupBy(*group_by).agg(entries)
-    else:
-        agg = rows.agg(entries)
-    max_col = None
-    if max_value is not None:
-        agg = agg.join(max_value, group_by, "left") if group_by else agg.crossJoin(max_value)
-        max_col = F.col("max_count")
+    aggs = [ordered_list(entry, keys).alias("_entries")]
+    if max_of is not None:
+        aggs.append(F.max(max_of).alias("_max_value"))
+    agg = rows.groupBy(*group_by).agg(*aggs) if group_by else rows.agg(*aggs)
+    max_col = F.col("_max_value") if max_of is not None else None
     doc = layer_document(F.col("_entries"), name or LAYER_NAMES[layer], description, version, colors,
                          sorting=sorting, max_value=max_col)
     if group_by:
@@ -83,8 +85,7 @@ def score_layer(enriched: DataFrame, name: str | None = None, description: str =
     scores = A.technique_scores(enriched)
     entry = layer_entry("technique_id", F.col("count"), metadata=empty_metadata())
     keys = [F.col("count"), F.col("technique_id")]
-    return _document(scores, "score", entry, keys, name, description,
-                     max_value=scores.agg(F.max("count").alias("max_count")))
+    return _document(scores, "score", entry, keys, name, description, max_of="count")
 
 
 def sensor_action_layer(enriched: DataFrame, name: str | None = None, description: str = DEFAULT_DESCRIPTION,
@@ -93,10 +94,10 @@ def sensor_action_layer(enriched: DataFrame, name: str | None = None, descriptio
 
     ``maxValue`` still comes from the enriched-row scores.
     """
-    rows = A.alert_actions_by_technique(enriched, max_items=max_items)
+    rows = A.alert_actions_by_technique(enriched, max_items=max_items, with_row_count=True)
     entry = layer_entry("technique_id", F.col("score"), metadata=metadata_item(ALERTS_LABEL, "alerts_text"))
     return _document(rows, "sensor_action", entry, [F.col("technique_id")], name, description,
-                     max_value=A.max_technique_score(enriched))
+                     max_of="row_count")
 
 
 def alert_count_layer(enriched: DataFrame, name: str | None = None, description: str = DEFAULT_DESCRIPTION,
@@ -105,10 +106,10 @@ def alert_count_layer(enriched: DataFrame, name: str | None = None, description:
 
     ``dedupe`` lists and counts each alert once per technique.
     """
-    rows = A.alert_ids_by_technique(enriched, dedupe=dedupe, max_items=max_items)
+    rows = A.alert_ids_by_technique(enriched, dedupe=dedupe, max_items=max_items, with_row_count=True)
     entry = layer_entry("technique_id", F.col("score"), metadata=metadata_item(ALERTS_LABEL, "alerts_text"))
     return _document(rows, "alert_count", entry, [F.col("technique_id")], name, description,
-                     max_value=A.max_technique_score(enriched))
+                     max_of="row_count")
 
 
 def watchlist_layer(report_techniques: DataFrame, name: str | None = None,
@@ -124,8 +125,7 @@ def org_score_layers(enriched: DataFrame, name: str | None = None, description:
     scores = enriched.groupBy("org_key", "technique_id").agg(F.count(F.lit(1)).alias("count"))
     entry = layer_entry("technique_id", F.col("count"), metadata=empty_metadata())
     keys = [F.col("count"), F.col("technique_id")]
-    maxima = scores.groupBy("org_key").agg(F.max("count").alias("max_count"))
-    return _document(scores, "score", entry, keys, name, description, max_value=maxima, group_by=["org_key"])
+    return _document(scores, "score", entry, keys, name, description, max_of="count", group_by=["org_key"])
 
 
 ANALYTICS_LAYERS = ("basic", "devices", "score", "sensor_action", "alert_count")
