@@ -4,7 +4,9 @@ The table is Parquet partitioned by ``bucket = pmod(xxhash64(id), buckets)``.
 A merge reads only the buckets its batch touches (partition pruning),
 keeps the newest version of each id among the stored and incoming rows,
 cuts the lineage with ``checkpoint()`` and overwrites just those buckets
-(dynamic partition overwrite).  Because "newest version wins" is
+(dynamic partition overwrite).  The write is rebalanced by bucket, so
+adaptive execution splits a large bucket over several tasks (and files)
+and packs small ones together.  Because "newest version wins" is
 commutative and idempotent, batches may be split and applied in any order
 and re-applied after a failure without changing the result.
 """
@@ -56,6 +58,6 @@ def merge_alert_versions(spark: SparkSession, batch: DataFrame, path: str,
     stored = _stored(spark, path, touched)
     rows = incoming if stored is None else stored.select(*incoming.columns).unionByName(incoming)
     merged = latest_versions(rows).checkpoint()
-    (merged.repartition("bucket").write.partitionBy("bucket")
+    (merged.hint("rebalance", "bucket").write.partitionBy("bucket")
      .option("partitionOverwriteMode", "dynamic")
      .mode("overwrite").parquet(path))

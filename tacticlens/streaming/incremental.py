@@ -80,7 +80,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame, root:
                                for c in new_rows.columns if c != "bucket"], "bucket")
     rows = new_rows if kept is None else kept.unionByName(new_rows)
     rows = rows.unionByName(markers).checkpoint()
-    (rows.repartition("bucket").write.partitionBy("bucket")
+    (rows.hint("rebalance", "bucket").write.partitionBy("bucket")
      .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(enriched_path))
     merge_alert_versions(spark, changed.drop("bucket"), current_path, buckets)
 

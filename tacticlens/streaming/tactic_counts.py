@@ -89,7 +89,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalog: D
                 .join(changed.select("id"), "id", "left_anti").select(*entries.columns))
         entries = kept.unionByName(entries)
     entries = entries.checkpoint()
-    (entries.repartition("bucket").write.partitionBy("bucket")
+    (entries.hint("rebalance", "bucket").write.partitionBy("bucket")
      .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(state_path))
 
 
