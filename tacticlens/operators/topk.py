@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tacticlens.operators.filters import filter_min_severity, filter_technique
 
 
 def enriched_order() -> list[Column]:
@@ -39,6 +40,16 @@ def top_by_severity(enriched: DataFrame, n: int = 5) -> DataFrame:
     return top_rows(enriched, enriched_order(), n)
 
 
+def top_high_severity(enriched: DataFrame, minimum: int = 8, n: int = 5) -> DataFrame:
+    """The ``n`` highest-severity enriched rows among those at or above ``minimum``."""
+    return top_by_severity(filter_min_severity(enriched, minimum), n)
+
+
+def top_for_technique(enriched: DataFrame, name: str = "Account Manipulation", n: int = 5) -> DataFrame:
+    """The ``n`` highest-severity enriched rows of one technique, matched by display name."""
+    return top_by_severity(filter_technique(enriched, name), n)
+
+
 def preview(df: DataFrame, order_by: list[Column], n: int = 5) -> DataFrame:
     return top_rows(df, order_by, n)
 

@@ -11,13 +11,14 @@ from tacticlens.operators import aggregates as A
 from tacticlens.operators import filters as FL
 from tacticlens.operators import topk
 from tacticlens.operators.joins import distinct_report_ids as distinct_ids
+from tacticlens.operators.search import ALERT_SEARCH_ROWS
+from tacticlens.operators.search import search_alerts as search
 from tacticlens.operators.unnest import explode_ttps as explode_tags
 from tacticlens.operators.unnest import flatten_indicators as flatten
 from tacticlens.plans import reference_sql as R
 from tacticlens.plans.common import DEFAULT_AS_OF, current_alerts
 from tacticlens.schemas import ALERT_COLUMNS
 
-ALERT_SEARCH_ROWS = 9999
 
 
 def filter_alert_type(spark: SparkSession, folder: str, alert_type: str = "CB_ANALYTICS") -> DataFrame:
@@ -59,11 +60,7 @@ def search_alerts(spark: SparkSession, folder: str, alert_type: str = "CB_ANALYT
                   days: int = 7, as_of=DEFAULT_AS_OF, group_by=None, start: int = 0,
                   rows: int = ALERT_SEARCH_ROWS) -> DataFrame:
     """The alert search: type, minimum severity and lookback, optional grouping, one page."""
-    alerts = FL.filter_alert_type(current_alerts(spark, folder), alert_type)
-    alerts = FL.filter_lookback(FL.filter_min_severity(alerts, minimum), days, as_of)
-    if group_by:
-        alerts = A.collapse_alert_groups(alerts, list(group_by), with_size=False)
-    return topk.page_alerts(alerts, rows=rows, start=start)
+    return search(current_alerts(spark, folder), alert_type, minimum, days, as_of, group_by, rows, start)
 
 
 SEARCH_ALERTS_SQL = R.with_steps(R.CURRENT_ALERTS) + """SELECT *, CAST(row_number() OVER (

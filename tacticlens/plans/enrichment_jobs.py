@@ -53,7 +53,7 @@ FROM enriched ORDER BY rank LIMIT 5"""
 
 def top_high_severity(spark: SparkSession, folder: str, minimum: int = 8, n: int = 5) -> DataFrame:
     """The ``n`` highest-severity enriched rows at or above ``minimum``."""
-    return topk.top_by_severity(FL.filter_min_severity(enriched_alerts(spark, folder), minimum), n)
+    return topk.top_high_severity(enriched_alerts(spark, folder), minimum, n)
 
 
 TOP_HIGH_SEVERITY_SQL = R.ENRICHED_STEPS + f"""SELECT *, CAST(row_number() OVER (ORDER BY {_TOP_ORDER_SQL}) AS INTEGER) AS rank
@@ -62,7 +62,7 @@ FROM enriched WHERE severity >= 8 ORDER BY rank LIMIT 5"""
 
 def top_for_technique(spark: SparkSession, folder: str, name: str = "Account Manipulation", n: int = 5) -> DataFrame:
     """The ``n`` highest-severity enriched rows of one technique name."""
-    return topk.top_by_severity(FL.filter_technique(enriched_alerts(spark, folder), name), n)
+    return topk.top_for_technique(enriched_alerts(spark, folder), name, n)
 
 
 TOP_FOR_TECHNIQUE_SQL = R.ENRICHED_STEPS + f"""SELECT *, CAST(row_number() OVER (ORDER BY {_TOP_ORDER_SQL}) AS INTEGER) AS rank

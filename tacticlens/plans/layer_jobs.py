@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacticlens.functions.layers import DEFAULT_DESCRIPTION
-from tacticlens.operators import aggregates as A
 from tacticlens.operators import joins as J
 from tacticlens.operators import layers as L
 from tacticlens.operators.enrichment import enrich_alerts
 from tacticlens.operators.filters import project_layer_columns, sort_columns
+from tacticlens.operators.runs import analytics_outputs_of, watchlist_outputs
+from tacticlens.operators.watchlist import report_tag_techniques
 from tacticlens.plans.common import DEFAULT_AS_OF, DEFAULT_PROJECT, current_alerts, current_reports, \
     enriched_alerts, work_folder
-from tacticlens.plans.report_jobs import report_tag_techniques_of
 from tacticlens.sources import csv as CSV
 from tacticlens.sources.layers import read_layers, write_layers
 from tacticlens.sources.reports import invalid_report_docs
@@ -52,7 +52,7 @@ def deduped_alert_count_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 def watchlist_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Score-1 layer of technique ids named by the referenced reports' tags."""
-    return L.watchlist_layer(report_tag_techniques_of(current_alerts(spark, folder), current_reports(spark, folder)))
+    return L.watchlist_layer(report_tag_techniques(current_alerts(spark, folder), current_reports(spark, folder)))
 
 
 def org_score_layers(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,19 +74,13 @@ def run_analytics(spark: SparkSession, enriched: DataFrame, out: str, project: s
     if csv:
         rows = enriched.checkpoint()
         CSV.write_enriched_csv(rows, f"{out}/enriched_csv")
-        rows = project_layer_columns(rows)
     else:
         rows = project_layer_columns(enriched).checkpoint()
-    series = {
-        "count_by_severity": A.count_by_severity(rows),
-        "count_by_tactic": A.count_by_tactic(rows),
-        "count_by_technique": A.count_by_technique(rows),
-        "tactic_radar_series": A.tactic_radar_series(A.count_by_tactic(rows)),
-    }
-    for key, df in series.items():
-        df.coalesce(1).write.mode("overwrite").json(f"{out}/series/project={project}/{key}")
+    outputs = analytics_outputs_of(rows, name, description, max_items)
+    for key in ("count_by_severity", "count_by_tactic", "count_by_technique", "tactic_radar_series"):
+        outputs[key].coalesce(1).write.mode("overwrite").json(f"{out}/series/project={project}/{key}")
     layers_path = f"{out}/layers"
-    run = write_layers(L.analytics_layers(rows, name, description, max_items), layers_path, project, run_ts)
+    run = write_layers(outputs["layers"], layers_path, project, run_ts)
     files = read_layers(spark, layers_path)
     return files.where((F.col("project") == project) & (F.col("run") == run)).select("layer", "value")
 
@@ -117,13 +111,12 @@ def watchlist_report(spark: SparkSession, folder: str, out: str | None = None) -
     alerts = current_alerts(spark, folder)
     docs = read_report_docs(spark, folder)
     reports = current_reports(spark, folder).checkpoint()
-    joined = J.join_reports(alerts, reports)
-    CSV.write_watchlist_csv(joined, f"{out}/watchlist_csv")
-    J.unresolved_reports(alerts, reports).write.mode("overwrite").parquet(f"{out}/unresolved_reports")
+    outputs = watchlist_outputs(alerts, reports)
+    CSV.write_watchlist_csv(outputs["joined"], f"{out}/watchlist_csv")
+    outputs["unresolved_reports"].write.mode("overwrite").parquet(f"{out}/unresolved_reports")
     invalid_report_docs(docs).write.mode("overwrite").parquet(f"{out}/invalid_report_docs")
-    L.watchlist_layer(report_tag_techniques_of(alerts, reports)).write.mode("overwrite").parquet(
-        f"{out}/watchlist_layer")
-    return joined
+    outputs["watchlist_layer"].write.mode("overwrite").parquet(f"{out}/watchlist_layer")
+    return outputs["joined"]
 
 
 def write_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:

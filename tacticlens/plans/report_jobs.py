@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tacticlens.functions.extract import technique_from_tag as tag_technique
 from tacticlens.operators import joins as J
+from tacticlens.operators import watchlist as W
 from tacticlens.operators.unnest import explode_report_tags as explode_tags
 from tacticlens.plans import reference_sql as R
 from tacticlens.plans.common import current_alerts, current_reports
@@ -46,15 +47,9 @@ FLATTEN_REPORT_FIELDS_SQL = R.with_steps(R.VALID_REPORT_DOCS) + \
     f"SELECT requested_id, {REPORT_COLUMNS_SQL} FROM report_fields"
 
 
-def tag_techniques(reports: DataFrame) -> DataFrame:
-    """``(report_id, tag_pos, tag, technique_id)`` for each tag that names a technique."""
-    tags = reports.select("report_id", F.posexplode("report_tags").alias("tag_pos", "tag"))
-    return tags.withColumn("technique_id", tag_technique("tag")).where(F.col("technique_id").isNotNull())
-
-
 def matched_report_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Report tags that name a technique id, with the id."""
-    return tag_techniques(current_reports(spark, folder))
+    return W.tag_techniques(current_reports(spark, folder))
 
 
 _REPORT_TAGS_SQL = """report_tag_rows AS (
@@ -117,11 +112,6 @@ UNRESOLVED_REPORTS_SQL = R.REPORT_STEPS + """SELECT DISTINCT report_id FROM curr
 WHERE report_id IS NOT NULL AND report_id NOT IN (SELECT report_id FROM current_reports)"""
 
 
-def report_techniques(reports: DataFrame) -> DataFrame:
-    """Distinct ``(report_id, technique_id)`` named by each report's tags."""
-    return tag_techniques(reports).select("report_id", "technique_id").distinct()
-
-
 def watchlist_alert_techniques(spark: SparkSession, folder: str) -> DataFrame:
     """Per current alert with a valid report, the technique ids its report's tags name.
 
@@ -129,7 +119,7 @@ def watchlist_alert_techniques(spark: SparkSession, folder: str) -> DataFrame:
     reading only their id and report id.
     """
     alerts = current_alerts(spark, folder).select("id", "report_id").where(F.col("report_id").isNotNull())
-    per_report = J.broadcast_if_small(report_techniques(current_reports(spark, folder)), J.REPORT_BROADCAST_ROWS)
+    per_report = J.broadcast_if_small(W.report_techniques(current_reports(spark, folder)), J.REPORT_BROADCAST_ROWS)
     return alerts.join(per_report, "report_id", "inner").select("id", "report_id", "technique_id")
 
 
@@ -158,14 +148,9 @@ WATCHLIST_TECHNIQUE_COUNTS_SQL = R.with_steps(
 FROM current_alerts a JOIN report_techniques t ON a.report_id = t.report_id GROUP BY t.technique_id"""
 
 
-def report_tag_techniques_of(alerts: DataFrame, reports: DataFrame) -> DataFrame:
-    """Distinct technique ids named by the tags of reports the alerts point to."""
-    return tag_techniques(J.referenced_reports(reports, alerts)).select("technique_id").distinct()
-
-
 def report_tag_techniques(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct technique ids in the tags of referenced reports."""
-    return report_tag_techniques_of(current_alerts(spark, folder), current_reports(spark, folder))
+    return W.report_tag_techniques(current_alerts(spark, folder), current_reports(spark, folder))
 
 
 _REFERENCED_TAG_TECHNIQUES_SQL = """referenced_tag_techniques AS (

@@ -9,7 +9,7 @@ from tacticlens.operators.enrichment import enrich_alerts, technique_dimension
 from tacticlens.operators.filters import filter_lookback, filter_min_severity, filter_technique
 from tacticlens.operators.unnest import explode_ttps, flatten_indicators
 from tacticlens.operators.versions import latest_versions
-from tacticlens.plans.report_jobs import report_tag_techniques_of
+from tacticlens.operators.watchlist import report_tag_techniques
 from tacticlens.sources.reports import parse_report_docs
 from tests import golden
 
@@ -105,7 +105,7 @@ def test_watchlist_joins(spark):
     assert {r.report_id for r in J.referenced_reports(reports, alerts).collect()} == {"r1", "r2", "r3"}
     assert {r.report_id for r in J.unresolved_reports(alerts, reports).collect()} == {"r404"}
     assert sorted(r.id for r in J.join_reports(alerts, reports).collect()) == ["w1", "w2", "w3", "w4"]
-    named = {r.technique_id for r in report_tag_techniques_of(alerts, reports).collect()}
+    named = {r.technique_id for r in report_tag_techniques(alerts, reports).collect()}
     assert named == {"T1003", "T1059", "T8080"}
 
 

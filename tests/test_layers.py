@@ -8,7 +8,7 @@ from tacticlens.operators import layers as L
 from tacticlens.operators.enrichment import enrich_alerts
 from tacticlens.operators.filters import project_layer_columns
 from tacticlens.operators.versions import latest_versions
-from tacticlens.plans.report_jobs import report_tag_techniques_of
+from tacticlens.operators.watchlist import report_tag_techniques
 from tacticlens.sources.reports import parse_report_docs
 from tests import golden
 
@@ -83,7 +83,7 @@ def test_analytics_layers_are_five(enriched):
 def test_watchlist_layer(spark):
     alerts = latest_versions(golden.alerts(spark))
     reports = parse_report_docs(golden.report_docs(spark))
-    d = doc(L.watchlist_layer(report_tag_techniques_of(alerts, reports)))
+    d = doc(L.watchlist_layer(report_tag_techniques(alerts, reports)))
     assert list(d) == [k for k in HEADER if k != "sorting"]
     assert d["version"] == "4.1" and d["gradient"]["colors"] == ["#ffffff", "#7F35B2"]
     assert [e["techniqueID"] for e in d["techniques"]] == ["T1003", "T1059", "T8080"]
