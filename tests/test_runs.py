@@ -73,3 +73,9 @@ def test_size_check_is_redone_when_the_input_is_rewritten(spark, scratch):
     spark.range(10).write.mode("overwrite").parquet(path)
     assert not J._is_small(spark.read.parquet(path), 5)
     assert J._is_small(spark.read.parquet(path), 50)
+
+
+def test_size_check_bounds_bytes_too(spark):
+    wide = spark.range(3).selectExpr("id", "repeat('x', 1000) AS text")
+    assert J._is_small(wide, 5, max_bytes=10_000)
+    assert not J._is_small(wide, 5, max_bytes=2_000)
