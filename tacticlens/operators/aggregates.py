@@ -143,19 +143,38 @@ def _scored_lists(rows: DataFrame, value: str, keys, max_items: int | None, with
     if max_items is None:
         lists = rows.groupBy("technique_id").agg(*counts, ordered_list(value, keys).alias("alerts"))
     else:
-        # Score from an uncapped count; the list from the newest rows only.
-        # Spark runs the rank filter as a window group limit before the
-        # shuffle, so a dominant technique never sends all its rows to one task.
-        scores = rows.groupBy("technique_id").agg(*counts)
-        rank = F.row_number().over(Window.partitionBy("technique_id").orderBy(*keys))
-        newest = rows.withColumn("_rank", rank).where(F.col("_rank") <= max_items)
-        capped = newest.groupBy("technique_id").agg(ordered_list(value, keys).alias("alerts"))
-        lists = scores.join(capped, "technique_id", "left")
+        lists = _capped_lists(rows, value, keys, max_items)
     extra = ["row_count"] if with_row_count else []
     return lists.select(
         "technique_id", "score", "alerts", join_list("alerts", ALERT_LIST_SEP).alias("alerts_text"), *extra)
 
 
+def _capped_lists(rows: DataFrame, value: str, keys, max_items: int) -> DataFrame:
+    """Full counts and the first ``max_items`` list values per technique, from one aggregation.
+
+    Equal list items (same technique, sort keys and value) are first combined
+    into one row with their multiplicity ``_n``; the scores sum it and the
+    capped list takes the first ``max_items`` items, each repeated ``_n``
+    times, then cut to ``max_items``.  Both branches start from the same
+    aggregation, so Spark runs its scan and shuffles once and reuses the
+    exchange.  The rank filter runs as a window group limit before the
+    shuffle on technique, so a dominant technique never sends all its rows to
+    one task.
+    """
+    key_cols = [k.alias(f"_k{i}") for i, k in enumerate(keys)]
+    items = (rows.select("technique_id", F.col(value).alias("_v"), "_rows", *key_cols)
+             .groupBy("technique_id", *[f"_k{i}" for i in range(len(keys))], "_v")
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum("_rows").alias("_rows")))
+    item_keys = [F.col(f"_k{i}") for i in range(len(keys))]
+    scores = items.groupBy("technique_id").agg(F.sum("_n").alias("score"), F.sum("_rows").alias("row_count"))
+    rank = F.row_number().over(Window.partitionBy("technique_id").orderBy(*item_keys))
+    first = items.withColumn("_rank", rank).where(F.col("_rank") <= max_items)
+    runs = first.groupBy("technique_id").agg(ordered_list(F.array_repeat("_v", F.col("_n").cast("int")),
+                                                          item_keys).alias("_runs"))
+    capped = runs.select("technique_id", F.slice(F.flatten("_runs"), 1, max_items).alias("alerts"))
+    return scores.join(capped, "technique_id", "left")
+
+
 def technique_counts_and_alerts(enriched: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys``: ``count`` of enriched rows and ``alerts``, distinct ids."""
     return enriched.groupBy(*keys).agg(

@@ -112,3 +112,16 @@ def test_approx_devices_close_to_exact(spark, data_dir):
     assert set(approx) == set(exact)
     for technique, n in exact.items():
         assert abs(approx[technique] - n) <= max(2, 0.05 * n), technique
+
+
+@pytest.mark.parametrize("cap", [1, 2, 5])
+def test_capped_lists_are_prefixes_of_full_lists(enriched, cap):
+    for build in (lambda **kw: A.alert_ids_by_technique(enriched, **kw),
+                  lambda **kw: A.alert_ids_by_technique(enriched, dedupe=True, **kw),
+                  lambda **kw: A.alert_actions_by_technique(enriched, **kw)):
+        full = {r.technique_id: r for r in build(with_row_count=True).collect()}
+        capped = {r.technique_id: r for r in build(max_items=cap, with_row_count=True).collect()}
+        assert set(capped) == set(full)
+        for technique, r in capped.items():
+            assert r.alerts == full[technique].alerts[:cap]
+            assert (r.score, r.row_count) == (full[technique].score, full[technique].row_count)
