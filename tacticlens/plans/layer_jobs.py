@@ -95,9 +95,15 @@ def analytics_report(spark: SparkSession, folder: str, project: str = DEFAULT_PR
 
 def write_layer_documents(spark: SparkSession, folder: str, project: str = DEFAULT_PROJECT,
                           run_ts=DEFAULT_AS_OF) -> DataFrame:
-    """Save the five analytics layers as files and read them back with project and run."""
+    """Save the five analytics layers as files and read them back with project and run.
+
+    The five layers read different columns, so left alone each would scan
+    and shuffle the alerts again; the layer columns of the enriched rows are
+    materialised once with ``checkpoint()`` and all five read that copy.
+    """
     out = work_folder(spark, "layers")
-    write_layers(L.analytics_layers(project_layer_columns(enriched_alerts(spark, folder))), out, project, run_ts)
+    rows = project_layer_columns(enriched_alerts(spark, folder)).checkpoint()
+    write_layers(L.analytics_layers(rows), out, project, run_ts)
     return read_layers(spark, out)
 
 
