@@ -98,3 +98,20 @@ def test_alert_scan_reads_only_needed_columns(spark, data_dir):
     text = plan_text(summary_jobs.count_by_tactic(spark, os.path.join(data_dir, "sf0.001")))
     scans = [line for line in text.splitlines() if line.strip().startswith("ReadSchema") and "threat_indicators" in line]
     assert scans and all("device_os" not in s and "report_name" not in s for s in scans)
+
+
+def steps_before_first_shuffle(text: str) -> str:
+    """The formatted plan's operator list (the part before the per-node details)."""
+    return text.split("\n\n")[0]
+
+
+def test_hot_keys_are_reduced_before_their_shuffle(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    versions = steps_before_first_shuffle(plan_text(alert_jobs.filter_alert_type(spark, folder)))
+    assert "WindowGroupLimit" in versions and versions.count("WindowGroupLimit") >= 2
+    counts = plan_text(summary_jobs.count_by_tactic(spark, folder))
+    assert "partial_count" in counts
+    groups = plan_text(alert_jobs.collapse_alert_groups(spark, folder))
+    assert "partial_min_by" in groups
+    reports = plan_text(report_jobs.parse_report_docs(spark, folder))
+    assert "partial_max_by" in reports
