@@ -196,6 +196,28 @@ def device_technique_summary(enriched: DataFrame) -> DataFrame:
         "alerts", "max_severity")
 
 
+def tactic_severity_matrix(enriched: DataFrame) -> DataFrame:
+    """``(tactic, severity, count)``: enriched rows per tactic and severity, a heat map's cells.
+
+    Rows without a tactic are left out; a null severity is a cell of its own.
+    """
+    return (enriched.where(F.col("tactic").isNotNull())
+            .groupBy("tactic", "severity").agg(F.count(F.lit(1)).alias("count"))
+            .orderBy(F.col("tactic").asc(), F.col("severity").asc_nulls_first()))
+
+
+def technique_score_trend(enriched: DataFrame, unit: str = "week", column: str = "create_time") -> DataFrame:
+    """``(period, technique_id, count)``: technique scores per calendar period of ``column``.
+
+    ``unit`` is a ``date_trunc`` unit (weeks start on Monday, in the session
+    time zone); rows whose time is null are left out.
+    """
+    period = F.date_trunc(unit, F.col(column))
+    return (enriched.where(F.col(column).isNotNull())
+            .groupBy(period.alias("period"), "technique_id").agg(F.count(F.lit(1)).alias("count"))
+            .orderBy("period", "technique_id"))
+
+
 def approx_devices_by_technique(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per technique, a HyperLogLog++ estimate of distinct device names.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacticlens.functions.extract import technique_from_tag
-from tacticlens.operators.joins import referenced_reports
+from tacticlens.operators.joins import REPORT_BROADCAST_ROWS, broadcast_if_small, referenced_reports
 
 
 def tag_techniques(reports: DataFrame) -> DataFrame:
@@ -28,3 +28,24 @@ def distinct_tag_techniques(reports: DataFrame) -> DataFrame:
 def report_tag_techniques(alerts: DataFrame, reports: DataFrame) -> DataFrame:
     """Distinct technique ids named by the tags of the reports the alerts point to."""
     return distinct_tag_techniques(referenced_reports(reports, alerts))
+
+
+def report_activity(alerts: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per report that alerts name and that has a valid answer: its reach on the fleet.
+
+    ``(report_id, report_title, alerts, devices, tenants, newest_alert)``:
+    distinct alert ids, device names and tenants pointing to the report and
+    their latest ``create_time``; most alerts first.  Alerts are aggregated
+    per report id before the join, so the join sees one row per report and
+    a report named by a large share of alerts costs one row per map task.
+    """
+    per_report = (alerts.where(F.col("report_id").isNotNull())
+                  .groupBy("report_id")
+                  .agg(F.count_distinct("id").alias("alerts"),
+                       F.count_distinct("device_name").alias("devices"),
+                       F.count_distinct("org_key").alias("tenants"),
+                       F.max("create_time").alias("newest_alert")))
+    titles = broadcast_if_small(reports.select("report_id", "report_title"), REPORT_BROADCAST_ROWS)
+    return (per_report.join(titles, "report_id", "inner")
+            .select("report_id", "report_title", "alerts", "devices", "tenants", "newest_alert")
+            .orderBy(F.col("alerts").desc(), F.col("report_id").asc()))

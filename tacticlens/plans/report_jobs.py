@@ -174,3 +174,15 @@ UNKNOWN_REPORT_TECHNIQUES_SQL = R.with_steps(
     R.CURRENT_ALERTS, R.VALID_REPORT_DOCS, R.CURRENT_REPORTS, _REPORT_TAGS_SQL, _REPORT_TECHNIQUES_SQL,
     _REFERENCED_TAG_TECHNIQUES_SQL) + \
     "SELECT technique_id FROM referenced_tag_techniques WHERE technique_id NOT IN (SELECT technique_id FROM techniques)"
+
+
+def report_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per referenced report with a valid answer: distinct alerts, devices and tenants, newest alert."""
+    return W.report_activity(current_alerts(spark, folder), current_reports(spark, folder))
+
+
+REPORT_ACTIVITY_SQL = R.REPORT_STEPS + """SELECT a.report_id, r.report_title, count(DISTINCT a.id) AS alerts,
+       count(DISTINCT a.device_name) AS devices, count(DISTINCT a.org_key) AS tenants,
+       max(a.create_time) AS newest_alert
+FROM current_alerts a JOIN current_reports r ON a.report_id = r.report_id
+GROUP BY a.report_id, r.report_title ORDER BY alerts DESC, a.report_id"""

@@ -197,6 +197,25 @@ DEVICE_TECHNIQUE_SUMMARY_SQL = E + """SELECT device_name,
 FROM enriched WHERE device_name IS NOT NULL GROUP BY device_name"""
 
 
+def tactic_severity_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows per tactic and severity (the cells of a tactic by severity heat map)."""
+    return A.tactic_severity_matrix(enriched_alerts(spark, folder))
+
+
+TACTIC_SEVERITY_MATRIX_SQL = E + """SELECT tactic, severity, count(*) AS count FROM enriched
+WHERE tactic IS NOT NULL GROUP BY tactic, severity ORDER BY tactic, severity NULLS FIRST"""
+
+
+def technique_score_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Technique scores per calendar week of alert creation, to follow exposure between weekly layers."""
+    return A.technique_score_trend(enriched_alerts(spark, folder))
+
+
+TECHNIQUE_SCORE_TREND_SQL = E + """SELECT date_trunc('week', create_time) AS period, technique_id, count(*) AS count
+FROM enriched WHERE create_time IS NOT NULL
+GROUP BY date_trunc('week', create_time), technique_id ORDER BY period, technique_id"""
+
+
 def approx_devices_by_technique(spark: SparkSession, folder: str) -> DataFrame:
     """Per technique, an estimate of distinct affected device names."""
     return A.approx_devices_by_technique(enriched_alerts(spark, folder))

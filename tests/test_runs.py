@@ -10,6 +10,7 @@ from tacticlens.operators.enrichment import enrich_alerts
 from tacticlens.operators.filters import filter_min_severity, filter_technique
 from tacticlens.operators.runs import COUNT_SERIES, analytics_outputs, watchlist_outputs
 from tacticlens.operators.search import search_alerts
+from tacticlens.operators.watchlist import report_activity
 from tacticlens.operators.versions import latest_versions
 from tacticlens.sources.reports import parse_report_docs
 from tests import golden
@@ -79,3 +80,30 @@ def test_size_check_bounds_bytes_too(spark):
     wide = spark.range(3).selectExpr("id", "repeat('x', 1000) AS text")
     assert J._is_small(wide, 5, max_bytes=10_000)
     assert not J._is_small(wide, 5, max_bytes=2_000)
+
+
+def test_report_activity_counts_each_referenced_report(spark):
+    alerts = latest_versions(golden.alerts(spark))
+    got = [(r.report_id, r.alerts, r.devices, r.tenants, r.newest_alert)
+           for r in report_activity(alerts, parse_report_docs(golden.report_docs(spark))).collect()]
+    assert [g[:4] for g in got] == [("r1", 2, 1, 1), ("r2", 1, 1, 1), ("r3", 1, 1, 1)]
+    assert got[0][4].day == 25
+
+
+def test_tactic_severity_cells_sum_to_tactic_counts(spark):
+    enriched = enrich_alerts(golden.alerts(spark), golden.catalog(spark))
+    cells = A.tactic_severity_matrix(enriched).collect()
+    totals = {}
+    for c in cells:
+        totals[c.tactic] = totals.get(c.tactic, 0) + c["count"]
+    assert totals == {r.tactic: r["count"] for r in A.count_by_tactic(enriched).collect()}
+
+
+def test_weekly_scores_sum_to_technique_scores(spark):
+    enriched = enrich_alerts(golden.alerts(spark), golden.catalog(spark))
+    weeks = A.technique_score_trend(enriched).collect()
+    assert all(w.period.weekday() == 0 and w.period.hour == 0 for w in weeks)
+    totals = {}
+    for w in weeks:
+        totals[w.technique_id] = totals.get(w.technique_id, 0) + w["count"]
+    assert totals == {r.technique_id: r["count"] for r in A.technique_scores(enriched).collect()}
