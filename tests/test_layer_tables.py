@@ -29,7 +29,9 @@ def folder(data_dir):
 
 @pytest.fixture(scope="module")
 def enriched(spark, folder):
-    return enrich_alerts(latest_versions(read_alerts(spark, folder)), read_techniques(spark, folder)).cache()
+    rows = enrich_alerts(latest_versions(read_alerts(spark, folder)), read_techniques(spark, folder)).cache()
+    yield rows
+    rows.unpersist()
 
 
 @pytest.fixture(scope="module")
