@@ -67,11 +67,12 @@ def layer_entry(technique_id, score, tactic=None, metadata=None, enabled: bool =
 
 def layer_document(entries: Column, name: str, description: str, version: str,
                    gradient_colors: list[str], sorting: int | None = None,
-                   max_value: Column | None = None) -> Column:
+                   max_value: Column | None = None, scale_gradient: bool = False) -> Column:
     """The layer JSON text for an array of entries.
 
     A non-null ``max_value`` adds the two legend items and a last
-    ``maxValue`` key; the gradient's own maximum stays 1.
+    ``maxValue`` key; the gradient's own maximum stays 1 unless
+    ``scale_gradient`` sets it to ``max_value`` too.
     """
     fields = [
         F.lit(name).alias("name"),
@@ -82,6 +83,9 @@ def layer_document(entries: Column, name: str, description: str, version: str,
     ]
     if sorting is not None:
         fields.append(F.lit(sorting).alias("sorting"))
+    gradient_max = F.lit(1)
+    if scale_gradient and max_value is not None:
+        gradient_max = F.coalesce(max_value.cast("bigint"), F.lit(1).cast("bigint"))
     legend = F.array(*[F.struct(F.lit(c).alias("color"), F.lit(label).alias("label"))
                        for c, label in LEGEND_ITEMS])
     if max_value is None:
@@ -93,7 +97,7 @@ def layer_document(entries: Column, name: str, description: str, version: str,
         F.struct(
             F.array(*[F.lit(c) for c in gradient_colors]).alias("colors"),
             F.lit(0).alias("minValue"),
-            F.lit(1).alias("maxValue"),
+            gradient_max.alias("maxValue"),
         ).alias("gradient"),
         legend_col.alias("legendItems"),
         F.array().cast("array<string>").alias("metadata"),

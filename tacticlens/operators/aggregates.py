@@ -159,7 +159,9 @@ def _capped_lists(rows: DataFrame, value: str, keys, max_items: int) -> DataFram
     aggregation, so Spark runs its scan and shuffles once and reuses the
     exchange.  The rank filter runs as a window group limit before the
     shuffle on technique, so a dominant technique never sends all its rows to
-    one task.
+    one task.  Spark plans that limit for caps up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default);
+    larger caps stay exact but rank each technique's items in one task.
     """
     key_cols = [k.alias(f"_k{i}") for i, k in enumerate(keys)]
     items = (rows.select("technique_id", F.col(value).alias("_v"), "_rows", *key_cols)

@@ -42,12 +42,13 @@ WATCHLIST_DESCRIPTION = "Watchlist reports"
 def _document(rows: DataFrame, layer: str, entry: Column, keys: list[Column], name: str | None,
               description: str, version: str = ANALYTICS_VERSION, colors=ANALYTICS_GRADIENT,
               sorting: int | None = ANALYTICS_SORTING, max_of: str | None = None,
-              group_by: list[str] | None = None) -> DataFrame:
+              group_by: list[str] | None = None, scale_gradient: bool = False) -> DataFrame:
     """Collect ``entry`` per row, ordered by ``keys``, into one document per group.
 
     ``max_of`` names the column whose largest value becomes ``maxValue``; it
     is taken in the same aggregation as the entries, so the rows are
-    computed once.
+    computed once.  ``scale_gradient`` makes the colour gradient run to
+    that maximum instead of 1.
     """
     group_by = group_by or []
     aggs = [ordered_list(entry, keys).alias("_entries")]
@@ -56,7 +57,7 @@ def _document(rows: DataFrame, layer: str, entry: Column, keys: list[Column], na
     agg = rows.groupBy(*group_by).agg(*aggs) if group_by else rows.agg(*aggs)
     max_col = F.col("_max_value") if max_of is not None else None
     doc = layer_document(F.col("_entries"), name or LAYER_NAMES[layer], description, version, colors,
-                         sorting=sorting, max_value=max_col)
+                         sorting=sorting, max_value=max_col, scale_gradient=scale_gradient)
     if group_by:
         return agg.select(*group_by, doc.alias("value"))
     return agg.select(F.lit(layer).alias("layer"), doc.alias("value"))
@@ -80,16 +81,18 @@ def devices_layer(enriched: DataFrame, name: str | None = None, description: str
     return _document(rows, "devices", entry, keys, name, description)
 
 
-def score_layer(enriched: DataFrame, name: str | None = None, description: str = DEFAULT_DESCRIPTION) -> DataFrame:
+def score_layer(enriched: DataFrame, name: str | None = None, description: str = DEFAULT_DESCRIPTION,
+                scale_gradient: bool = False) -> DataFrame:
     """Each technique scored by its enriched rows; ``maxValue`` is the largest score."""
     scores = A.technique_scores(enriched)
     entry = layer_entry("technique_id", F.col("count"), metadata=empty_metadata())
     keys = [F.col("count"), F.col("technique_id")]
-    return _document(scores, "score", entry, keys, name, description, max_of="count")
+    return _document(scores, "score", entry, keys, name, description, max_of="count",
+                     scale_gradient=scale_gradient)
 
 
 def sensor_action_layer(enriched: DataFrame, name: str | None = None, description: str = DEFAULT_DESCRIPTION,
-                        max_items: int | None = None) -> DataFrame:
+                        max_items: int | None = None, scale_gradient: bool = False) -> DataFrame:
     """Techniques scored by distinct alerts, annotated with alert and sensor action.
 
     ``maxValue`` still comes from the enriched-row scores.
@@ -97,11 +100,11 @@ def sensor_action_layer(enriched: DataFrame, name: str | None = None, descriptio
     rows = A.alert_actions_by_technique(enriched, max_items=max_items, with_row_count=True)
     entry = layer_entry("technique_id", F.col("score"), metadata=metadata_item(ALERTS_LABEL, "alerts_text"))
     return _document(rows, "sensor_action", entry, [F.col("technique_id")], name, description,
-                     max_of="row_count")
+                     max_of="row_count", scale_gradient=scale_gradient)
 
 
 def alert_count_layer(enriched: DataFrame, name: str | None = None, description: str = DEFAULT_DESCRIPTION,
-                      dedupe: bool = False, max_items: int | None = None) -> DataFrame:
+                      dedupe: bool = False, max_items: int | None = None, scale_gradient: bool = False) -> DataFrame:
     """Techniques scored by enriched rows, annotated with the alert id of every row.
 
     ``dedupe`` lists and counts each alert once per technique.
@@ -109,7 +112,7 @@ def alert_count_layer(enriched: DataFrame, name: str | None = None, description:
     rows = A.alert_ids_by_technique(enriched, dedupe=dedupe, max_items=max_items, with_row_count=True)
     entry = layer_entry("technique_id", F.col("score"), metadata=metadata_item(ALERTS_LABEL, "alerts_text"))
     return _document(rows, "alert_count", entry, [F.col("technique_id")], name, description,
-                     max_of="row_count")
+                     max_of="row_count", scale_gradient=scale_gradient)
 
 
 def watchlist_layer(report_techniques: DataFrame, name: str | None = None,
@@ -120,12 +123,14 @@ def watchlist_layer(report_techniques: DataFrame, name: str | None = None,
                      version=WATCHLIST_VERSION, colors=WATCHLIST_GRADIENT, sorting=None)
 
 
-def org_score_layers(enriched: DataFrame, name: str | None = None, description: str = DEFAULT_DESCRIPTION) -> DataFrame:
+def org_score_layers(enriched: DataFrame, name: str | None = None, description: str = DEFAULT_DESCRIPTION,
+                     scale_gradient: bool = False) -> DataFrame:
     """``(org_key, value)``: one score layer per tenant from its own rows."""
     scores = enriched.groupBy("org_key", "technique_id").agg(F.count(F.lit(1)).alias("count"))
     entry = layer_entry("technique_id", F.col("count"), metadata=empty_metadata())
     keys = [F.col("count"), F.col("technique_id")]
-    return _document(scores, "score", entry, keys, name, description, max_of="count", group_by=["org_key"])
+    return _document(scores, "score", entry, keys, name, description, max_of="count", group_by=["org_key"],
+                     scale_gradient=scale_gradient)
 
 
 ANALYTICS_LAYERS = ("basic", "devices", "score", "sensor_action", "alert_count")

@@ -96,3 +96,11 @@ def test_org_layers(spark):
     layers = {r.org_key: json.loads(r.value) for r in L.org_score_layers(rows.where("id <> 'a2'").unionByName(other)).collect()}
     assert layers["org"]["maxValue"] == 3 and len(layers["org"]["techniques"]) == 1
     assert layers["org-1"]["maxValue"] == 3
+
+
+def test_scaled_gradient_runs_to_the_largest_score(spark, enriched):
+    scaled = doc(L.score_layer(enriched, scale_gradient=True))
+    assert scaled["gradient"]["maxValue"] == scaled["maxValue"] == 3
+    assert doc(L.score_layer(enriched))["gradient"]["maxValue"] == 1
+    empty = doc(L.score_layer(enriched.limit(0), scale_gradient=True))
+    assert empty["gradient"]["maxValue"] == 1 and "maxValue" not in empty
