@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -33,12 +34,22 @@ def current_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+
+    The folder also becomes the checkpoint folder of ``checkpoint()`` calls.
+    On a cluster the setting is required.  In local mode, where every task
+    runs on this machine, a session without it gets a fresh folder of its own.
+    """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return folder
+    if not sc.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if named:
+            sc.setCheckpointDir(named)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tacticlens-"))
+        else:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    return sc.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
