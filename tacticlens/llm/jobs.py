@@ -73,7 +73,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = fit_quality_model(docs.join(labels.where(~held_out), "doc_id"))
+    # Labels grow with the corpus, so they are never broadcast, however few there are.
+    model = fit_quality_model(docs.join(labels.where(~held_out).hint("shuffle_hash"), "doc_id"))
     return model.scores(docs).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                                      (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
