@@ -211,10 +211,11 @@ def tactic_severity_matrix(enriched: DataFrame) -> DataFrame:
 def technique_score_trend(enriched: DataFrame, unit: str = "week", column: str = "create_time") -> DataFrame:
     """``(period, technique_id, count)``: technique scores per calendar period of ``column``.
 
-    ``unit`` is a ``date_trunc`` unit (weeks start on Monday, in the session
-    time zone); rows whose time is null are left out.
+    ``unit`` is a ``date_trunc`` unit (weeks start on Monday), taken in UTC
+    whatever the session's time zone; rows whose time is null are left out.
     """
-    period = F.date_trunc(unit, F.col(column))
+    zone = F.current_timezone()
+    period = F.from_utc_timestamp(F.date_trunc(unit, F.to_utc_timestamp(column, zone)), zone)
     return (enriched.where(F.col(column).isNotNull())
             .groupBy(period.alias("period"), "technique_id").agg(F.count(F.lit(1)).alias("count"))
             .orderBy("period", "technique_id"))

@@ -37,10 +37,12 @@ def as_utc(ts) -> datetime:
     return ts.astimezone(timezone.utc)
 
 
+def lookback_start(days: int, as_of) -> datetime:
+    return as_utc(as_of) - timedelta(days=days)
+
+
 def lookback_condition(days: int, as_of, column: str = "create_time"):
-    end = as_utc(as_of)
-    start = end - timedelta(days=days)
-    return F.col(column).between(F.lit(start), F.lit(end))
+    return F.col(column).between(F.lit(lookback_start(days, as_of)), F.lit(as_utc(as_of)))
 
 
 def filter_lookback(df: DataFrame, days: int = 7, as_of=None, column: str = "create_time") -> DataFrame:

@@ -12,12 +12,12 @@ ALERT_SEARCH_ROWS = 9999
 
 
 def search_alerts(alerts: DataFrame, alert_type: str = "CB_ANALYTICS", minimum: int = 1, days: int = 7,
-                  as_of=None, group_by=None, rows: int = ALERT_SEARCH_ROWS, start: int = 0) -> DataFrame:
+                  as_of=None, group_by=None, rows: int | None = ALERT_SEARCH_ROWS, start: int = 0) -> DataFrame:
     """Alerts of one type, at or above a severity, created in the lookback window, one page.
 
     ``group_by`` keeps one alert (the newest) per group of equal key values
-    before paging.  The filters are plain predicates, so they reach the
-    Parquet scan; the page is a bounded top-k, never a global sort.
+    before paging.  The page is a bounded top-k, never a global sort;
+    ``rows=None`` returns every match.
     """
     found = FL.filter_lookback(FL.filter_min_severity(FL.filter_alert_type(alerts, alert_type), minimum),
                                days, as_of)

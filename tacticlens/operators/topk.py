@@ -54,11 +54,17 @@ def preview(df: DataFrame, order_by: list[Column], n: int = 5) -> DataFrame:
     return top_rows(df, order_by, n)
 
 
-def page_alerts(alerts: DataFrame, rows: int = 9999, start: int = 0) -> DataFrame:
+def page_alerts(alerts: DataFrame, rows: int | None = 9999, start: int = 0) -> DataFrame:
     """Rows ``start .. start + rows`` of the newest-first order, with ``position``.
 
-    ``position`` is the 0-based place in the full order.
+    ``position`` is the 0-based place in the full order.  ``rows=None`` asks for
+    all alerts: they come unordered and with a null position, so no task has
+    to number them all.
     """
+    if rows is None:
+        if start:
+            raise ValueError("a start needs a number of rows")
+        return alerts.withColumn("position", F.lit(None).cast("bigint"))
     ordered = alerts.orderBy(*newest_first_order())
     page = ordered.offset(start).limit(rows) if start else ordered.limit(rows)
     number = F.row_number().over(Window.orderBy(*newest_first_order()))

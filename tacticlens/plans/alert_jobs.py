@@ -39,7 +39,7 @@ FILTER_MIN_SEVERITY_SQL = R.with_steps(R.CURRENT_ALERTS) + "SELECT * FROM curren
 
 def filter_lookback(spark: SparkSession, folder: str, days: int = 7, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Current alerts created in the ``days`` before ``as_of``, both ends included."""
-    return FL.filter_lookback(current_alerts(spark, folder), days, as_of)
+    return FL.filter_lookback(current_alerts(spark, folder, FL.lookback_start(days, as_of)), days, as_of)
 
 
 FILTER_LOOKBACK_SQL = R.with_steps(R.CURRENT_ALERTS) + """SELECT * FROM current_alerts
@@ -58,9 +58,9 @@ SORT_ALERT_COLUMNS_SQL = R.with_steps(R.CURRENT_ALERTS) + "SELECT " + ", ".join(
 
 def search_alerts(spark: SparkSession, folder: str, alert_type: str = "CB_ANALYTICS", minimum: int = 1,
                   days: int = 7, as_of=DEFAULT_AS_OF, group_by=None, start: int = 0,
-                  rows: int = ALERT_SEARCH_ROWS) -> DataFrame:
+                  rows: int | None = ALERT_SEARCH_ROWS) -> DataFrame:
     """The alert search: type, minimum severity and lookback, optional grouping, one page."""
-    return search(current_alerts(spark, folder), alert_type, minimum, days, as_of, group_by, rows, start)
+    return search(current_alerts(spark, folder, FL.lookback_start(days, as_of)), alert_type, minimum, days, as_of, group_by, rows, start)
 
 
 SEARCH_ALERTS_SQL = R.with_steps(R.CURRENT_ALERTS) + """SELECT *, CAST(row_number() OVER (

@@ -8,6 +8,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tacticlens.operators.enrichment import enrich_alerts
 from tacticlens.operators.versions import latest_versions
@@ -20,13 +21,21 @@ DEFAULT_AS_OF = datetime(2026, 9, 1, tzinfo=timezone.utc)
 DEFAULT_PROJECT = "default"
 
 
-def current_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """For each alert id, the row with the greatest ``last_update_time``."""
-    return latest_versions(read_alerts(spark, folder))
+def current_alerts(spark: SparkSession, folder: str, created_since: datetime | None = None) -> DataFrame:
+    """For each alert id, the row with the greatest ``last_update_time``.
+
+    A job that only uses alerts created since some time names it.  No alert is
+    updated before it is created, so older updates need not be read.
+    """
+    alerts = read_alerts(spark, folder)
+    if created_since:
+        alerts = alerts.where(F.col("last_update_time") >= F.lit(created_since))
+    return latest_versions(alerts)
 
 
-def enriched_alerts(spark: SparkSession, folder: str, alert_type: str = "CB_ANALYTICS") -> DataFrame:
-    return enrich_alerts(current_alerts(spark, folder), read_techniques(spark, folder), alert_type)
+def enriched_alerts(spark: SparkSession, folder: str, alert_type: str = "CB_ANALYTICS",
+                    created_since: datetime | None = None) -> DataFrame:
+    return enrich_alerts(current_alerts(spark, folder, created_since), read_techniques(spark, folder), alert_type)
 
 
 def current_reports(spark: SparkSession, folder: str) -> DataFrame:

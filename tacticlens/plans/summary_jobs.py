@@ -164,7 +164,7 @@ WHERE tactic IS NOT NULL AND severity >= 8 GROUP BY tactic"""
 
 def lookback_technique_scores(spark: SparkSession, folder: str, days: int = 7, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Technique scores over enriched rows created in the last ``days`` before ``as_of``."""
-    rows = FL.filter_lookback(enriched_alerts(spark, folder), days, as_of)
+    rows = FL.filter_lookback(enriched_alerts(spark, folder, created_since=FL.lookback_start(days, as_of)), days, as_of)
     return A.technique_counts_and_alerts(rows, ["technique_id"])
 
 

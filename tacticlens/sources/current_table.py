@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tacticlens.operators.versions import latest_versions
 from tacticlens.schemas import ALERT_COLUMNS, ALERTS
+from tacticlens.tables import no_table_yet
 
 DEFAULT_BUCKETS = 64
 
@@ -37,7 +38,9 @@ def _stored(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | N
     try:
         schema = T.StructType(ALERTS.fields + [T.StructField("bucket", T.IntegerType())])
         stored = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not no_table_yet(error):
+            raise
         return None
     return stored.where(F.col("bucket").isin(buckets))
 

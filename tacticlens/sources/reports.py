@@ -20,7 +20,13 @@ NO_ID = "no_id"
 
 
 def _doc() -> Column:
-    return F.expr("try_parse_json(body)")
+    """The body as a VARIANT; null unless it is exactly one JSON value.
+
+    The parser stops after the first value, so text behind it only shows once
+    the body stands inside a list and inside an object.
+    """
+    return F.expr("""CASE WHEN try_parse_json('[' || body || ']') IS NOT NULL
+        AND try_parse_json('{"d":' || body || '}') IS NOT NULL THEN try_parse_json(body) END""")
 
 
 def classify_report_docs(report_docs: DataFrame) -> DataFrame:

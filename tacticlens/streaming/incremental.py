@@ -32,12 +32,15 @@ from tacticlens.operators.versions import latest_versions
 from tacticlens.schemas import ALERT_COLUMNS, ENRICHED_COLUMNS
 from tacticlens.sources.current_table import DEFAULT_BUCKETS, bucket_of, merge_alert_versions
 from tacticlens.streaming.source import alert_stream, run_until_caught_up
+from tacticlens.tables import no_table_yet
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not no_table_yet(error):
+            raise
         return None
 
 

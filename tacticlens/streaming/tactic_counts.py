@@ -31,6 +31,7 @@ from tacticlens.operators.enrichment import enrich_alerts
 from tacticlens.operators.versions import latest_versions
 from tacticlens.sources.current_table import DEFAULT_BUCKETS, bucket_of
 from tacticlens.streaming.source import alert_stream, run_until_caught_up
+from tacticlens.tables import no_table_yet
 
 COUNTS_TYPE = "map<string,bigint>"
 
@@ -56,7 +57,9 @@ def version_contributions(batch: DataFrame, catalog: DataFrame, alert_type: str
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not no_table_yet(error):
+            raise
         return None
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,3 +32,8 @@ def read_techniques(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_report_docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "report_docs")
+
+
+def no_table_yet(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored there, and for no other reason."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

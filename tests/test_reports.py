@@ -54,3 +54,9 @@ def test_flatten_keeps_every_valid_lookup(spark):
     flat = flatten_report_fields(docs)
     assert flat.columns[:2] == ["requested_id", "report_id"] and flat.columns[-1] == "fetched_at"
     assert sorted(r.report_id for r in flat.collect()) == ["r1", "r1", "r2", "r3", "r9"]
+
+
+def test_text_behind_the_object_is_not_a_report(spark):
+    docs = golden.report_docs(spark, [(f"j{i}", golden.day(4), 200, '{"id": "j"}' + end) for i, end in enumerate([" junk", "{}", ",1", "}", " \n"])])
+    bad = {r.requested_id: r.reason for r in invalid_report_docs(docs).collect() if r.requested_id[0] == "j"}
+    assert bad == {f"j{i}": "not_json" for i in range(4)}

@@ -107,3 +107,21 @@ def test_weekly_scores_sum_to_technique_scores(spark):
     for w in weeks:
         totals[w.technique_id] = totals.get(w.technique_id, 0) + w["count"]
     assert totals == {r.technique_id: r["count"] for r in A.technique_scores(enriched).collect()}
+
+
+def test_weeks_start_in_utc_whatever_the_session(spark):
+    enriched = enrich_alerts(golden.alerts(spark), golden.catalog(spark))
+    weeks = lambda: sorted((r.s, r.technique_id, r["count"]) for r in A.technique_score_trend(enriched).selectExpr(
+        "unix_seconds(period) AS s", "technique_id", "count").collect())
+    expected = weeks()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert weeks() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_search_without_a_row_limit_returns_every_match(spark):
+    alerts = golden.alerts(spark).drop("id").crossJoin(spark.range(12_000).selectExpr("cast(id AS string) AS id"))
+    found = search_alerts(alerts, "ALL", days=400, as_of=golden.day(31), rows=None)
+    assert found.count() == alerts.where("severity >= 1").count() > 9999

@@ -70,6 +70,23 @@ def test_alert_export_round_trip_and_replace(spark, scratch):
     assert kinds == [("p1", "cb_analytics", 1), ("p1", "watchlist", 5), ("p2", "watchlist", 5)]
 
 
+def test_empty_export_replaces_an_earlier_one(spark, scratch):
+    alerts = golden.alerts(spark)
+    write_alert_export(alerts, scratch, "p")
+    write_alert_export(alerts.limit(0), scratch, "p", searched="WATCHLIST")
+    back = read_export_folders(spark, scratch)
+    assert back.errors.count() == 0
+    assert [r.alert_type for r in back.alerts.select("alert_type").distinct().collect()] == ["cb_analytics"]
+
+
+def test_null_fields_stay_in_json_text(spark, scratch):
+    df = awkward_alerts(spark).withColumn("threat_indicators", F.expr(
+        "transform(threat_indicators, i -> struct(i.process_name, cast(null as string) AS sha256, i.ttps))"))
+    CSV.write_watchlist_csv(df, path := os.path.join(scratch, "nulls"))
+    row = CSV.read_csv(spark, path, CSV.text_schema(CSV.sort_columns(df))).first()
+    assert json.loads(row.threat_indicators)[0]["sha256"] is None
+
+
 def test_bad_export_files_are_reported(spark, scratch):
     with open(os.path.join(scratch, "good.json"), "w") as f:
         f.write('{\n  "results": [\n    {"id": "g1", "severity": 3, "create_time": "2024-01-02T03:04:05.123456Z",\n'
@@ -80,6 +97,10 @@ def test_bad_export_files_are_reported(spark, scratch):
         f.write('{"results": [{"id": "b1"')
     with open(os.path.join(scratch, "not_list.json"), "w") as f:
         f.write('{"results": {"id": "b2"}}')
+    with open(os.path.join(scratch, "two.json"), "w") as f:
+        f.write('{"results": [{"id": "b3"}]}\n{"results": [{"id": "b4"}]}')
+    with open(os.path.join(scratch, "trailing.json"), "w") as f:
+        f.write('{"results": [{"id": "b5"}]} more')
     scan = read_alert_exports(spark, scratch)
     rows = scan.alerts.collect()
     assert [(r.id, r.severity, r.create_time.isoformat(), r.type) for r in rows] == [
@@ -87,7 +108,8 @@ def test_bad_export_files_are_reported(spark, scratch):
         [(r.id, r.severity) for r in rows] == [("g1", 3)]
     assert rows[0].create_time.replace(tzinfo=timezone.utc).timestamp() == \
         datetime(2024, 1, 2, 3, 4, 5, 123456, tzinfo=timezone.utc).timestamp()
-    assert sorted(os.path.basename(r.file) for r in scan.errors.collect()) == ["broken.json", "not_list.json"]
+    assert sorted(os.path.basename(r.file) for r in scan.errors.collect()) == [
+        "broken.json", "not_list.json", "trailing.json", "two.json"]
 
 
 def test_catalog_snapshot_reader(spark, scratch):
