@@ -1,10 +1,9 @@
 """Joins: alert enrichment against the catalog and watchlist report joins.
 
-Dimension sides (the technique catalog, the current reports) are broadcast
-only after a bounded measurement proves them small in rows and bytes; past
-the bounds the join is left to Spark's shuffle join, where adaptive
-execution splits skewed keys (a few very common reports carry a large share
-of watchlist alerts).
+Spark chooses each join from measured sizes: it broadcasts a dimension (the
+technique catalog, the current reports) below its size threshold and shuffles
+both sides beyond it, where adaptive execution splits skewed keys (a few very
+common reports carry a large share of watchlist alerts).
 """
 
 from __future__ import annotations
@@ -14,61 +13,20 @@ from pyspark.sql import functions as F
 
 from tacticlens.schemas import ENRICHED_COLUMNS, REPORT_COLUMNS
 
-# Bounds under which a dimension is shipped to every task: rows, and bytes
-# of the rows as JSON text (close to their in-memory size).
-CATALOG_BROADCAST_ROWS = 200_000
-REPORT_BROADCAST_ROWS = 50_000
-BROADCAST_BYTES = 128 * 1024 * 1024
 
-# Outcomes of earlier size checks: (session, plan hash, input files, bounds) -> (plan, small?).
-_SIZE_CHECKS: dict[tuple, tuple[DataFrame, bool]] = {}
-_SIZE_CHECKS_KEPT = 64
-
-
-def _is_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes of JSON text.
-
-    One job reads at most ``max_rows + 1`` rows and sums their JSON length,
-    so the check stays cheap even when the side turns out to be large.  A
-    plan over the same files gives the same rows, so the outcome is reused
-    by later jobs of the session; rewritten inputs list other files and are
-    measured again.
-    """
-    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows, max_bytes)
-    seen = _SIZE_CHECKS.get(key)
-    if seen is not None and seen[0].sameSemantics(df):
-        return seen[1]
-    text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
-    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"),
-                                      F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("bytes")).first()
-    small = size["rows"] <= max_rows and size["bytes"] <= max_bytes
-    if len(_SIZE_CHECKS) >= _SIZE_CHECKS_KEPT:
-        _SIZE_CHECKS.pop(next(iter(_SIZE_CHECKS)))
-    _SIZE_CHECKS[key] = (df, small)
-    return small
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """``broadcast(df)`` when it is within both bounds, else ``df`` (left to a shuffle join)."""
-    if _is_small(df, max_rows, max_bytes):
-        return F.broadcast(df)
-    return df
-
-
-def enrich(ttps: DataFrame, techniques: DataFrame, max_broadcast_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
+def enrich(ttps: DataFrame, techniques: DataFrame) -> DataFrame:
     """Inner join of TTP rows to technique rows on ``mitre_technique = technique_id``.
 
     Untagged rows and unknown ids drop out; a technique with n tactics gives
     n rows.  Null keys never match.
     """
-    dim = broadcast_if_small(techniques, max_broadcast_rows)
-    joined = ttps.join(dim, ttps["mitre_technique"] == dim["technique_id"], "inner")
+    joined = ttps.join(techniques, ttps["mitre_technique"] == techniques["technique_id"], "inner")
     return joined.select(*[F.col(f"`{c}`") for c in ENRICHED_COLUMNS])
 
 
-def join_reports(alerts: DataFrame, reports: DataFrame, max_broadcast_rows: int = REPORT_BROADCAST_ROWS) -> DataFrame:
+def join_reports(alerts: DataFrame, reports: DataFrame) -> DataFrame:
     """Each alert with the report its ``report_id`` names (inner; exact text)."""
-    dim = broadcast_if_small(reports.select(*REPORT_COLUMNS), max_broadcast_rows)
+    dim = reports.select(*REPORT_COLUMNS)
     joined = alerts.join(dim, "report_id", "inner")
     report_only = [c for c in REPORT_COLUMNS if c != "report_id"]
     return joined.select(*[F.col(f"`{c}`") for c in alerts.columns], *report_only)

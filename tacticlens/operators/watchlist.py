@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacticlens.functions.extract import technique_from_tag
-from tacticlens.operators.joins import REPORT_BROADCAST_ROWS, broadcast_if_small, referenced_reports
+from tacticlens.operators.joins import referenced_reports
 
 
 def tag_techniques(reports: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def report_activity(alerts: DataFrame, reports: DataFrame) -> DataFrame:
                        F.count_distinct("device_name").alias("devices"),
                        F.count_distinct("org_key").alias("tenants"),
                        F.max("create_time").alias("newest_alert")))
-    titles = broadcast_if_small(reports.select("report_id", "report_title"), REPORT_BROADCAST_ROWS)
+    titles = reports.select("report_id", "report_title")
     return (per_report.join(titles, "report_id", "inner")
             .select("report_id", "report_title", "alerts", "devices", "tenants", "newest_alert")
             .orderBy(F.col("alerts").desc(), F.col("report_id").asc()))

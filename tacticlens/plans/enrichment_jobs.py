@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tacticlens.operators import filters as FL
 from tacticlens.operators import topk
 from tacticlens.operators.enrichment import technique_dimension, ttp_rows
-from tacticlens.operators.joins import CATALOG_BROADCAST_ROWS, broadcast_if_small
 from tacticlens.plans import reference_sql as R
 from tacticlens.plans.common import current_alerts, enriched_alerts
 from tacticlens.schemas import LAYER_COLUMNS
@@ -80,11 +79,11 @@ def unmatched_ttp_tags(spark: SparkSession, folder: str) -> DataFrame:
         F.col("mitre_technique").isNotNull())
     per_id = tags.groupBy("mitre_technique").agg(
         F.count(F.lit(1)).alias("tag_rows"), F.count_distinct("id").alias("alerts"))
-    live = broadcast_if_small(technique_dimension(catalog).select("technique_id").distinct(), CATALOG_BROADCAST_ROWS)
+    live = technique_dimension(catalog).select("technique_id").distinct()
     missing = per_id.join(live, per_id["mitre_technique"] == live["technique_id"], "left_anti")
-    flags = broadcast_if_small(catalog.groupBy("technique_id").agg(
+    flags = catalog.groupBy("technique_id").agg(
         F.max(F.coalesce("revoked", F.lit(False))).alias("_revoked"),
-        F.max(F.coalesce("x_mitre_is_subtechnique", F.lit(True))).alias("_sub")), CATALOG_BROADCAST_ROWS)
+        F.max(F.coalesce("x_mitre_is_subtechnique", F.lit(True))).alias("_sub"))
     joined = missing.join(flags, missing["mitre_technique"] == flags["technique_id"], "left")
     status = (F.when(F.col("_revoked"), F.lit("revoked"))
               .when(F.col("_sub"), F.lit("subtechnique"))

@@ -119,7 +119,7 @@ def watchlist_alert_techniques(spark: SparkSession, folder: str) -> DataFrame:
     reading only their id and report id.
     """
     alerts = current_alerts(spark, folder).select("id", "report_id").where(F.col("report_id").isNotNull())
-    per_report = J.broadcast_if_small(W.report_techniques(current_reports(spark, folder)), J.REPORT_BROADCAST_ROWS)
+    per_report = W.report_techniques(current_reports(spark, folder))
     return alerts.join(per_report, "report_id", "inner").select("id", "report_id", "technique_id")
 
 
@@ -166,7 +166,7 @@ REPORT_TAG_TECHNIQUES_SQL = R.with_steps(
 def unknown_report_techniques(spark: SparkSession, folder: str) -> DataFrame:
     """Technique ids in referenced report tags that no catalog row carries."""
     named = report_tag_techniques(spark, folder)
-    catalog = J.broadcast_if_small(read_techniques(spark, folder).select("technique_id"), J.CATALOG_BROADCAST_ROWS)
+    catalog = read_techniques(spark, folder).select("technique_id")
     return named.join(catalog, "technique_id", "left_anti")
 
 

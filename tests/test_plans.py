@@ -55,13 +55,14 @@ def hot_alerts(spark):
     return base.unionByName(hot.select(*base.columns))
 
 
-def test_enrichment_shuffle_fallback_matches_broadcast(spark):
+def test_enrichment_shuffle_fallback_matches_broadcast(spark, scratch):
     alerts = latest_versions(hot_alerts(spark))
-    broadcast = enrich_alerts(alerts, golden.catalog(spark))
+    golden.catalog(spark).write.parquet(path := os.path.join(scratch, "catalog"))  # a stored table has a known size
+    broadcast = enrich_alerts(alerts, spark.read.parquet(path))
     assert "BroadcastHashJoin" in plan_text(broadcast)
     with no_broadcast(spark):
         ttps = ttp_rows(alerts).where("mitre_technique IS NOT NULL")
-        shuffled = J.enrich(ttps, technique_dimension(golden.catalog(spark)), max_broadcast_rows=0)
+        shuffled = J.enrich(ttps, technique_dimension(golden.catalog(spark)))
         assert "BroadcastHashJoin" not in plan_text(shuffled)
         assert rows(shuffled) == rows(broadcast)
     # a1 names T1059 in two tags, a3 in one; every hot copy of a1 adds two rows.
@@ -73,7 +74,7 @@ def test_report_join_shuffle_fallback_matches_broadcast(spark):
     reports = parse_report_docs(golden.report_docs(spark))
     broadcast = J.join_reports(alerts, reports)
     with no_broadcast(spark):
-        shuffled = J.join_reports(alerts, reports, max_broadcast_rows=0)
+        shuffled = J.join_reports(alerts, reports)
         assert "BroadcastHashJoin" not in plan_text(shuffled)
         assert rows(shuffled) == rows(broadcast)
 

@@ -4,7 +4,6 @@ import json
 import os
 
 from tacticlens.operators import aggregates as A
-from tacticlens.operators import joins as J
 from tacticlens.operators import topk
 from tacticlens.operators.enrichment import enrich_alerts
 from tacticlens.operators.filters import filter_min_severity, filter_technique
@@ -66,22 +65,6 @@ def test_watchlist_outputs(spark):
     assert [t["techniqueID"] for t in doc["techniques"]] == ["T1003", "T1059", "T8080"]
 
 
-def test_size_check_is_redone_when_the_input_is_rewritten(spark, scratch):
-    path = os.path.join(scratch, "dim")
-    spark.range(3).write.parquet(path)
-    assert J._is_small(spark.read.parquet(path), 5)
-    assert J._is_small(spark.read.parquet(path), 5)
-    spark.range(10).write.mode("overwrite").parquet(path)
-    assert not J._is_small(spark.read.parquet(path), 5)
-    assert J._is_small(spark.read.parquet(path), 50)
-
-
-def test_size_check_bounds_bytes_too(spark):
-    wide = spark.range(3).selectExpr("id", "repeat('x', 1000) AS text")
-    assert J._is_small(wide, 5, max_bytes=10_000)
-    assert not J._is_small(wide, 5, max_bytes=2_000)
-
-
 def test_report_activity_counts_each_referenced_report(spark):
     alerts = latest_versions(golden.alerts(spark))
     got = [(r.report_id, r.alerts, r.devices, r.tenants, r.newest_alert)
