@@ -1,4 +1,9 @@
-"""Streaming and incremental jobs over the alert table, returning the tables they keep."""
+"""Streaming and incremental jobs over the alert table, returning the tables they keep.
+
+Each job keeps its table and its progress under ``root``.  Called again with
+the same ``root``, it reads only alert files that are new since; without one,
+it starts anew in a fresh folder.
+"""
 
 from __future__ import annotations
 
@@ -16,30 +21,30 @@ from tacticlens.streaming.tactic_counts import stream_tactic_counts as run_tacti
 from tacticlens.tables import read_techniques, table_path
 
 
-def stream_alert_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_alert_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Ingest the alert files as a stream into a table of distinct records."""
-    root = work_folder(spark, "ingest")
+    root = root or work_folder(spark, "ingest")
     ingest_alerts(spark, table_path(folder, "alerts"), os.path.join(root, "table"), os.path.join(root, "_progress"))
     return spark.read.parquet(os.path.join(root, "table"))
 
 
-def stream_enrich_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_enrich_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Enrich each distinct alert record of the stream once, into an append-only table."""
-    root = work_folder(spark, "stream_enrich")
+    root = root or work_folder(spark, "stream_enrich")
     stream_enrichment(spark, table_path(folder, "alerts"), read_techniques(spark, folder),
                       os.path.join(root, "table"), os.path.join(root, "_progress"))
     return spark.read.parquet(os.path.join(root, "table"))
 
 
-def stream_tactic_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_tactic_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Tactic counts kept current while the alert stream is processed."""
-    root = work_folder(spark, "tactic_counts")
+    root = root or work_folder(spark, "tactic_counts")
     run_tactic_counts(spark, table_path(folder, "alerts"), read_techniques(spark, folder), root)
     return read_tactic_counts(spark, root)
 
 
-def incremental_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_enrichment(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Bring a stored enriched table up to date with the alert files, re-enriching changed alerts only."""
-    root = work_folder(spark, "incremental")
+    root = root or work_folder(spark, "incremental")
     run_incremental(spark, table_path(folder, "alerts"), read_techniques(spark, folder), root)
     return enriched_table(spark, root)

@@ -1,66 +1,32 @@
-"""The current-alerts table: one row per alert id, kept current by merging batches.
+"""The current-alerts table: the newest version of each alert, kept current by merging batches.
 
-The table is Parquet partitioned by ``bucket = pmod(xxhash64(id), buckets)``.
-A merge reads only the buckets its batch touches (partition pruning),
-keeps the newest version of each id among the stored and incoming rows,
-cuts the lineage with ``checkpoint()`` and overwrites just those buckets
-(dynamic partition overwrite).  The write is rebalanced by bucket, so
-adaptive execution splits a large bucket over several tasks (and files)
-and packs small ones together.  Because "newest version wins" is
-commutative and idempotent, batches may be split and applied in any order
-and re-applied after a failure without changing the result.
+A merge only adds the batch's records.  Because "newest version wins" holds
+in any order and for repeats, batches may be split and merged in any order
+and merged again after a failure without changing the result.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tacticlens.operators.versions import latest_versions
-from tacticlens.schemas import ALERT_COLUMNS, ALERTS
-from tacticlens.tables import no_table_yet
-
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+from tacticlens.schemas import ALERT_COLUMNS
+from tacticlens.sources.change_table import newest_rows, read_batches, write_batch
 
 
 def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored current alerts, without the bucket column."""
-    return spark.read.parquet(path).select(*ALERT_COLUMNS)
-
-
-def _stored(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    try:
-        schema = T.StructType(ALERTS.fields + [T.StructField("bucket", T.IntegerType())])
-        stored = spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if not no_table_yet(error):
-            raise
-        return None
-    return stored.where(F.col("bucket").isin(buckets))
+    """The current alerts: one row per id, the one with the greatest ``last_update_time``."""
+    return newest_rows(read_batches(spark, path)).select(*ALERT_COLUMNS)
 
 
-def merge_alert_versions(spark: SparkSession, batch: DataFrame, path: str,
-                         buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_alert_versions(spark: SparkSession, batch: DataFrame, path: str, number: int | None = None) -> None:
     """Upsert a batch of alert records into the current-alerts table at ``path``.
 
-    A record replaces the stored row of its id when its ``last_update_time``
-    is later; an equal or older record changes nothing; unknown ids are
-    inserted.  The touched bucket numbers (at most ``buckets`` values) are
-    the only values brought to the driver.
+    A record replaces the row of its id when its ``last_update_time`` is later;
+    an equal or older record changes nothing; unknown ids are inserted.
+    ``number`` names the batch (by default the time in nanoseconds); merging
+    the same number again replaces what the earlier attempt left.
     """
-    incoming = batch.select(*ALERT_COLUMNS).withColumn("bucket", bucket_of("id", buckets))
-    touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
-    if not touched:
-        return
-    stored = _stored(spark, path, touched)
-    rows = incoming if stored is None else stored.select(*incoming.columns).unionByName(incoming)
-    merged = latest_versions(rows).checkpoint()
-    (merged.hint("rebalance", "bucket").write.partitionBy("bucket")
-     .option("partitionOverwriteMode", "dynamic")
-     .mode("overwrite").parquet(path))
+    write_batch(latest_versions(batch.select(*ALERT_COLUMNS)), path, time.time_ns() if number is None else number)

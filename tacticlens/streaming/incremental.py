@@ -2,20 +2,10 @@
 
 Runs as an ``availableNow`` stream over the alert files, so each run reads
 only files it has not seen (the file source keeps that list in its
-checkpoint) and then stops.  Per micro-batch:
-
-1. the newest version per id in the batch is compared with the stored
-   current-alerts table (only the buckets the batch touches are read);
-2. ids whose version is new are re-enriched;
-3. in the touched buckets of the enriched table, those ids' rows are
-   replaced (old rows of other ids are kept as they are);
-4. the new versions are merged into the current-alerts table.
-
-Step 3 is written before step 4, and both are computed from the tables as
-they were before the batch, so a run stopped midway and started again
-recomputes the same change set and ends with the same tables.  Each touched
-bucket also gets one marker row (null id), so a bucket whose rows all go
-away is still overwritten; readers skip the markers.
+checkpoint) and then stops.  Each micro-batch enriches the newest version of
+its own alerts and adds their rows, with one marker row per version so that
+a version without enriched rows still replaces an older one.  Nothing stored
+is read or rewritten; readers keep each alert's newest version.
 """
 
 from __future__ import annotations
@@ -24,77 +14,38 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tacticlens.operators.enrichment import enrich_alerts
 from tacticlens.operators.versions import latest_versions
 from tacticlens.schemas import ALERT_COLUMNS, ENRICHED_COLUMNS
-from tacticlens.sources.current_table import DEFAULT_BUCKETS, bucket_of, merge_alert_versions
+from tacticlens.sources.change_table import compact, newest_rows, read_batches, write_batch
 from tacticlens.streaming.source import alert_stream, run_until_caught_up
-from tacticlens.tables import no_table_yet
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if not no_table_yet(error):
-            raise
-        return None
 
 
 def enriched_table(spark: SparkSession, root: str) -> DataFrame:
-    """The stored enriched rows, without markers or the bucket column."""
-    stored = spark.read.parquet(os.path.join(root, "enriched"))
-    return stored.where(F.col("id").isNotNull()).select(*ENRICHED_COLUMNS)
+    """The enriched rows of each alert's newest version."""
+    return newest_rows(read_batches(spark, os.path.join(root, "enriched"))).where("not marker").select(*ENRICHED_COLUMNS)
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame, root: str,
-                alert_type: str = "CB_ANALYTICS", buckets: int = DEFAULT_BUCKETS) -> None:
-    """Bring the stored tables under ``root`` up to date with one batch of alert rows."""
-    current_path = os.path.join(root, "current_alerts")
-    enriched_path = os.path.join(root, "enriched")
-    incoming = latest_versions(batch.select(*ALERT_COLUMNS)).withColumn("bucket", bucket_of("id", buckets))
-    incoming = incoming.checkpoint()
-    touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
-    if not touched:
-        return
-    stored = _read_or_none(spark, current_path)
-    changed = incoming
-    if stored is not None:
-        versions = stored.where(F.col("bucket").isin(touched)).select(
-            "id", F.col("last_update_time").alias("_stored_version"))
-        changed = (incoming.join(versions, "id", "left")
-                   .where(F.col("_stored_version").isNull()
-                          | (F.col("last_update_time") > F.col("_stored_version")))
-                   .drop("_stored_version"))
-    changed = changed.checkpoint()
-    new_rows = enrich_alerts(changed.drop("bucket"), catalog, alert_type)
-    new_rows = new_rows.withColumn("bucket", bucket_of("id", buckets))
-    old = _read_or_none(spark, enriched_path)
-    kept = None
-    if old is not None:
-        kept = (old.where(F.col("bucket").isin(touched) & F.col("id").isNotNull())
-                .join(changed.select("id"), "id", "left_anti")
-                .select(*new_rows.columns))
-    markers = spark.createDataFrame([(b,) for b in touched], T.StructType([T.StructField("bucket", T.IntegerType())]))
-    markers = markers.select(*[F.lit(None).cast(new_rows.schema[c].dataType).alias(c)
-                               for c in new_rows.columns if c != "bucket"], "bucket")
-    rows = new_rows if kept is None else kept.unionByName(new_rows)
-    rows = rows.unionByName(markers).checkpoint()
-    (rows.hint("rebalance", "bucket").write.partitionBy("bucket")
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(enriched_path))
-    merge_alert_versions(spark, changed.drop("bucket"), current_path, buckets)
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalog: DataFrame, root: str,
+                alert_type: str = "CB_ANALYTICS", compact_every: int = 100) -> None:
+    """Bring the stored table under ``root`` up to date with one batch of alert rows."""
+    path = os.path.join(root, "enriched")
+    if batch_id and batch_id % compact_every == 0:
+        compact(spark, path, before=batch_id)
+    newest = latest_versions(batch.select(*ALERT_COLUMNS))
+    rows = enrich_alerts(newest, catalog, alert_type).withColumn("marker", F.lit(False))
+    markers = newest.select("id", "last_update_time", F.lit(True).alias("marker"))
+    write_batch(rows.unionByName(markers, allowMissingColumns=True), path, batch_id)
 
 
 def incremental_enrichment(spark: SparkSession, source: str, catalog: DataFrame, root: str,
-                           alert_type: str = "CB_ANALYTICS", buckets: int = DEFAULT_BUCKETS,
-                           max_files_per_trigger: int | None = None):
+                           alert_type: str = "CB_ANALYTICS", max_files_per_trigger: int | None = None,
+                           compact_every: int = 100):
     """One run: process alert files new since the last run, then stop."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, batch, catalog, root, alert_type, buckets)
+        apply_batch(spark, batch, batch_id, catalog, root, alert_type, compact_every)
 
     query = (alert_stream(spark, source, max_files_per_trigger).writeStream
              .foreachBatch(process)

@@ -1,22 +1,17 @@
 """Tactic counts maintained while alerts stream in, newer versions replacing older ones.
 
-State is a compact table of each alert's counted version and its
-enriched-row count per tactic (``id, version, tactics map``), partitioned by
-a hash bucket of the id.  For every micro-batch:
-
-1. the newest version per id in the batch is enriched and counted per tactic;
-2. it is compared with the stored version of the ids, reading only the
-   buckets the batch touches; ids whose version is new are the changes;
-3. the count changes (new counts minus the stored counts of those ids) are
-   summed per bucket and tactic and written to a table partitioned by
-   batch id and bucket;
-4. the changed ids' entries replace the stored ones in their buckets.
-
-Everything runs as joins and aggregations on the JVM.  Step 3 is written
-before step 4 and both derive from the state as it was before the batch,
-with dynamic partition overwrite, so a batch replayed after a failure, even
-one stopped between buckets, publishes each bucket's change exactly once.
-The published counts are the sums of all changes.
+For every micro-batch:
+
+1. the newest version of each of its ids is enriched and counted per tactic;
+2. it is compared with what earlier batches stored for these ids, and only
+   versions that are new go on;
+3. their counts per tactic are stored as this batch's changes;
+4. the differences to the older versions' counts are summed per tactic and
+   published.
+
+Both writes go to folders of this batch alone and follow only from earlier
+batches, so a batch repeated after a stop at any moment counts exactly once.
+The published counts are the sums of all differences.
 """
 
 from __future__ import annotations
@@ -25,20 +20,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tacticlens.operators.enrichment import enrich_alerts
 from tacticlens.operators.versions import latest_versions
-from tacticlens.sources.current_table import DEFAULT_BUCKETS, bucket_of
+from tacticlens.sources.change_table import compact, newest_rows, read_batches, write_batch
 from tacticlens.streaming.source import alert_stream, run_until_caught_up
-from tacticlens.tables import no_table_yet
 
 COUNTS_TYPE = "map<string,bigint>"
 
 
-def version_contributions(batch: DataFrame, catalog: DataFrame, alert_type: str = "CB_ANALYTICS",
-                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """``(bucket, id, version, tactics)`` for the newest version of each id in ``batch``.
+def version_contributions(batch: DataFrame, catalog: DataFrame, alert_type: str = "CB_ANALYTICS") -> DataFrame:
+    """``(id, last_update_time, tactics)`` for the newest version of each id in ``batch``.
 
     ``tactics`` maps each tactic to the version's enriched-row count; a
     version that counts nothing has an empty map.
@@ -48,57 +40,36 @@ def version_contributions(batch: DataFrame, catalog: DataFrame, alert_type: str
     per_tactic = rows.groupBy("id", "tactic").agg(F.count(F.lit(1)).alias("n"))
     per_id = per_tactic.groupBy("id").agg(
         F.map_from_entries(F.collect_list(F.struct("tactic", "n"))).alias("tactics"))
-    versions = newest.select("id", F.col("last_update_time").alias("version"))
-    return (versions.join(per_id, "id", "left")
-            .select(bucket_of("id", buckets).alias("bucket"), "id", "version",
-                    F.coalesce("tactics", F.create_map().cast(COUNTS_TYPE)).alias("tactics")))
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if not no_table_yet(error):
-            raise
-        return None
+    return (newest.select("id", "last_update_time").join(per_id, "id", "left")
+            .withColumn("tactics", F.coalesce("tactics", F.create_map().cast(COUNTS_TYPE))))
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalog: DataFrame, root: str,
-                alert_type: str = "CB_ANALYTICS", buckets: int = DEFAULT_BUCKETS) -> None:
-    state_path = os.path.join(root, "contributions")
-    deltas_path = os.path.join(root, "deltas")
-    incoming = version_contributions(batch, catalog, alert_type, buckets).checkpoint()
-    touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
-    if not touched:
-        return
-    stored = _read_or_none(spark, state_path)
-    changed = incoming.withColumn("old_tactics", F.lit(None).cast(COUNTS_TYPE))
+                alert_type: str = "CB_ANALYTICS", compact_every: int = 100) -> None:
+    """Count one batch of alert rows and publish what it changes."""
+    path = os.path.join(root, "contributions")
+    if batch_id and batch_id % compact_every == 0:
+        compact(spark, path, before=batch_id)
+    changed = version_contributions(batch, catalog, alert_type).withColumn("old_tactics", F.lit(None).cast(COUNTS_TYPE))
+    stored = read_batches(spark, path, before=batch_id)
     if stored is not None:
-        previous = stored.where(F.col("bucket").isin(touched)).select(
-            "id", F.col("version").alias("old_version"), F.col("tactics").alias("old_tactics"))
-        changed = (incoming.join(previous, "id", "left")
-                   .where(F.col("old_version").isNull() | (F.col("version") > F.col("old_version")))
-                   .drop("old_version"))
+        incoming = changed.drop("old_tactics").checkpoint()
+        # Only these ids' versions leave the scan of the stored table.
+        older = newest_rows(stored.join(incoming.select("id"), "id", "left_semi")).select(
+            "id", F.col("last_update_time").alias("_older"), F.col("tactics").alias("old_tactics"))
+        changed = (incoming.join(older, "id", "left")
+                   .where(F.col("_older").isNull() | (F.col("last_update_time") > F.col("_older"))).drop("_older"))
     changed = changed.checkpoint()
-    added = changed.select("bucket", F.explode("tactics").alias("tactic", "n"))
-    removed = changed.select("bucket", F.explode("old_tactics").alias("tactic", "n")).withColumn("n", -F.col("n"))
-    deltas = (added.unionByName(removed).groupBy("bucket", "tactic").agg(F.sum("n").alias("delta"))
-              .where(F.col("delta") != 0).withColumn("batch_id", F.lit(batch_id)))
-    (deltas.repartition("bucket").write.partitionBy("batch_id", "bucket")
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(deltas_path))
-    entries = changed.select("bucket", "id", "version", "tactics")
-    if stored is not None:
-        kept = (stored.where(F.col("bucket").isin(touched))
-                .join(changed.select("id"), "id", "left_anti").select(*entries.columns))
-        entries = kept.unionByName(entries)
-    entries = entries.checkpoint()
-    (entries.hint("rebalance", "bucket").write.partitionBy("bucket")
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(state_path))
+    write_batch(changed.select("id", "last_update_time", "tactics"), path, batch_id)
+    added = changed.select(F.explode("tactics").alias("tactic", "n"))
+    removed = changed.select(F.explode("old_tactics").alias("tactic", "n")).withColumn("n", -F.col("n"))
+    deltas = added.unionByName(removed).groupBy("tactic").agg(F.sum("n").alias("delta")).where("delta != 0")
+    write_batch(deltas.coalesce(1), os.path.join(root, "published"), batch_id)
 
 
 def read_tactic_counts(spark: SparkSession, root: str) -> DataFrame:
     """The published counts: ``(tactic, count)`` for every tactic with a positive count."""
-    deltas = _read_or_none(spark, os.path.join(root, "deltas"))
+    deltas = read_batches(spark, os.path.join(root, "published"))
     if deltas is None:
         return spark.createDataFrame([], "tactic string, count long")
     counts = deltas.groupBy("tactic").agg(F.sum("delta").cast("long").alias("count"))
@@ -106,12 +77,12 @@ def read_tactic_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_tactic_counts(spark: SparkSession, source: str, catalog: DataFrame, root: str,
-                         alert_type: str = "CB_ANALYTICS", buckets: int = DEFAULT_BUCKETS,
-                         max_files_per_trigger: int | None = None):
+                         alert_type: str = "CB_ANALYTICS", max_files_per_trigger: int | None = None,
+                         compact_every: int = 100):
     """Process every alert file now in ``source``, publishing each batch's count changes."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, batch, batch_id, catalog, root, alert_type, buckets)
+        apply_batch(spark, batch, batch_id, catalog, root, alert_type, compact_every)
 
     query = (alert_stream(spark, source, max_files_per_trigger).writeStream
              .foreachBatch(process)
