@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 # text of one endless run is still read once.
 EMAIL = r"""(?<![^\s"'<>(),;:|])[^\s@"'<>(),;:|]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,8}+"""
 KEY = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}+(?![0-9A-Za-z])"
+ACCESS_KEY = r"(?<![0-9A-Za-z])A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])"
+PASSWORD = r"""(?<![0-9A-Za-z])(?i:password|passwd|pwd|secret|token|api_?key)=[^\s"'<>,;&]{8,}+"""
 DATE = r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-]|\.\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7})(?!\d)"
 PHONE = r"(?<![\d+])(?:\+\d(?:[ .-]?\(?\d\)?){7,14}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)"
-ANY = f"{EMAIL}|{KEY}|(?=[0-9(+])(?:{DATE}|{ADDRESS}|{CARD}|{PHONE})"
+ANY = f"{ACCESS_KEY}|{PASSWORD}|{EMAIL}|{KEY}|(?=[0-9(+])(?:{DATE}|{ADDRESS}|{CARD}|{PHONE})"
 
 _ROUNDS = 8
 _FIRST_DAY, _DAYS_HIGH, _DAYS_LOW = "1900-01-01", 270, 271  # 73,170 days, up to the year 2100
@@ -80,7 +82,13 @@ def pseudonym(found: Column, key: str) -> Column:
     national = F.greatest(F.length(digits) - 10, F.lit(0))
     words = _digest(F.lit(key), F.lower(found))
     named = F.substring_index(found, ".", -1)
+    secret = _digest(F.lit(key), found)
+    value = F.substring(found, F.instr(found, "=") + 1, F.length(found))
     kinds = [
+        (found.rlike(f"^{ACCESS_KEY}$"), F.concat(F.substring(found, F.lit(1), F.lit(4)), F.substring(
+            F.translate(F.upper(secret), "0189", "GHIJ"), F.lit(1), F.lit(16)))),
+        (found.rlike(f"^{PASSWORD}$"), F.concat(F.substring_index(found, "=", 1), F.lit("="),
+                                                _filled(value, F.repeat(secret, F.ceil(F.length(found) / 64).cast("int")), r"[\p{L}\p{N}]"))),
         (found.contains("@"), F.concat(_filled(F.substring(found, F.lit(1), F.length(found) - F.length(named)),
                                                F.repeat(words, F.ceil(F.length(found) / 64).cast("int")), r"[\p{L}\p{N}]"), named)),
         (found.rlike(f"^{KEY}$") & found.rlike("[A-Fa-f]"), F.substring(F.repeat(words, 2), F.lit(1), F.length(found))),
@@ -105,8 +113,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     Card numbers (with a right check digit), phone numbers, network addresses
     and dates from 1900 to 2099 are permuted among the valid values of their
     format, so equal values get equal pseudonyms in all documents and different
-    values different ones; only the ``key`` leads back.  E-mail addresses and
-    long hexadecimal keys get characters of a keyed digest.  Numbers that fail
+    values different ones; only the ``key`` leads back.  E-mail addresses,
+    long hexadecimal keys, access key ids and the values of assigned passwords
+    (``password=...``) get characters of a keyed digest.  Numbers that fail
     their check stay.
 
     Returns ``docs`` with ``text`` changed; null and empty texts, repeated rows
@@ -116,4 +125,4 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     found = F.transform(F.regexp_extract_all(text, F.lit(ANY), 0), lambda m: pseudonym(m, key))
     joined = F.array_join(F.flatten(F.zip_with(F.split(text, ANY), F.concat(found, F.array(F.lit(""))),
                                                lambda gap, name: F.array(gap, name))), "")
-    return docs.withColumn("text", F.when(text.rlike("[@0-9]"), joined).otherwise(text))
+    return docs.withColumn("text", F.when(text.rlike("[@0-9=]|A[KS]IA"), joined).otherwise(text))
