@@ -221,6 +221,22 @@ def technique_score_trend(enriched: DataFrame, unit: str = "week", column: str =
             .orderBy("period", "technique_id"))
 
 
+def device_exposure_trend(enriched: DataFrame) -> DataFrame:
+    """``(device_id, week_start, techniques, change)``: distinct techniques per device and week.
+
+    Weeks start on Monday in UTC whatever the session's time zone.  ``change``
+    compares with the calendar week before, which counts as 0 when the device
+    has no rows in it.  Rows without a device id or creation time are left out.
+    """
+    week = F.date_trunc("week", F.to_utc_timestamp("create_time", F.current_timezone())).cast("date")
+    weekly = (enriched.where(F.col("device_id").isNotNull() & F.col("create_time").isNotNull())
+              .groupBy("device_id", week.alias("week_start")).agg(F.count_distinct("technique_id").alias("techniques")))
+    earlier = Window.partitionBy("device_id").orderBy("week_start")
+    follows = F.date_add(F.lag("week_start").over(earlier), 7) == F.col("week_start")
+    before = F.when(follows, F.lag("techniques").over(earlier)).otherwise(0)
+    return weekly.withColumn("change", F.col("techniques") - before)
+
+
 def approx_devices_by_technique(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per technique, a HyperLogLog++ estimate of distinct device names.
 

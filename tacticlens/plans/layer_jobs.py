@@ -15,7 +15,7 @@ from tacticlens.operators.watchlist import report_tag_techniques
 from tacticlens.plans.common import DEFAULT_AS_OF, DEFAULT_PROJECT, current_alerts, current_reports, \
     enriched_alerts, work_folder
 from tacticlens.sources import csv as CSV
-from tacticlens.sources.layers import read_layers, write_layers
+from tacticlens.sources.layers import read_layers, run_name, write_layers
 from tacticlens.sources.reports import invalid_report_docs
 from tacticlens.tables import read_report_docs, read_techniques
 
@@ -77,20 +77,22 @@ def run_analytics(spark: SparkSession, enriched: DataFrame, out: str, project: s
     else:
         rows = project_layer_columns(enriched).checkpoint()
     outputs = analytics_outputs_of(rows, name, description, max_items)
+    run = run_name(run_ts)
     for key in ("count_by_severity", "count_by_tactic", "count_by_technique", "tactic_radar_series"):
-        outputs[key].coalesce(1).write.mode("overwrite").json(f"{out}/series/project={project}/{key}")
+        outputs[key].coalesce(1).write.mode("overwrite").json(f"{out}/series/project={project}/run={run}/{key}")
     layers_path = f"{out}/layers"
-    run = write_layers(outputs["layers"], layers_path, project, run_ts)
+    write_layers(outputs["layers"], layers_path, project, run_ts)
     files = read_layers(spark, layers_path)
     return files.where((F.col("project") == project) & (F.col("run") == run)).select("layer", "value")
 
 
 def analytics_report(spark: SparkSession, folder: str, project: str = DEFAULT_PROJECT, run_ts=DEFAULT_AS_OF,
-                     alert_type: str = "CB_ANALYTICS", csv: bool = False, out: str | None = None) -> DataFrame:
+                     alert_type: str = "CB_ANALYTICS", csv: bool = False, out: str | None = None,
+                     name: str | None = None, description: str = DEFAULT_DESCRIPTION) -> DataFrame:
     """The analytics run: enriched set, count series and five layer documents."""
     out = out or work_folder(spark, "analytics")
     enriched = enrich_alerts(current_alerts(spark, folder), read_techniques(spark, folder), alert_type)
-    return run_analytics(spark, enriched, out, project, run_ts, csv=csv)
+    return run_analytics(spark, enriched, out, project, run_ts, csv, name, description)
 
 
 def write_layer_documents(spark: SparkSession, folder: str, project: str = DEFAULT_PROJECT,
@@ -107,22 +109,26 @@ def write_layer_documents(spark: SparkSession, folder: str, project: str = DEFAU
     return read_layers(spark, out)
 
 
-def watchlist_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def watchlist_report(spark: SparkSession, folder: str, out: str | None = None, project: str = DEFAULT_PROJECT,
+                     run_ts=DEFAULT_AS_OF, name: str | None = None, description: str = L.WATCHLIST_DESCRIPTION) -> DataFrame:
     """The watchlist run: alerts joined to their reports, unresolved ids, layer, CSV.
 
-    Side outputs under ``out``: the CSV (columns in name order), unresolved
-    report ids, invalid answers and the watchlist layer.  Returns the join.
+    Outputs under ``out``: the join, its CSV (columns in name order), unresolved
+    report ids, invalid answers, and the watchlist layer as a document under
+    project and run.  Alerts are read once for the join; the layer and the
+    unresolved ids need only the distinct report ids.  Returns the join.
     """
     out = out or work_folder(spark, "watchlist")
-    alerts = current_alerts(spark, folder)
-    docs = read_report_docs(spark, folder)
+    alerts = current_alerts(spark, folder).where(F.col("report_id").isNotNull()).checkpoint()
     reports = current_reports(spark, folder).checkpoint()
-    outputs = watchlist_outputs(alerts, reports)
-    CSV.write_watchlist_csv(outputs["joined"], f"{out}/watchlist_csv")
+    outputs = watchlist_outputs(alerts, reports, name, description)
+    outputs["joined"].write.mode("overwrite").parquet(f"{out}/joined")
+    joined = spark.read.parquet(f"{out}/joined")
+    CSV.write_watchlist_csv(joined, f"{out}/watchlist_csv")
     outputs["unresolved_reports"].write.mode("overwrite").parquet(f"{out}/unresolved_reports")
-    invalid_report_docs(docs).write.mode("overwrite").parquet(f"{out}/invalid_report_docs")
-    outputs["watchlist_layer"].write.mode("overwrite").parquet(f"{out}/watchlist_layer")
-    return outputs["joined"]
+    invalid_report_docs(read_report_docs(spark, folder)).write.mode("overwrite").parquet(f"{out}/invalid_report_docs")
+    write_layers(outputs["watchlist_layer"], f"{out}/layers", project, run_ts)
+    return joined
 
 
 def write_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:

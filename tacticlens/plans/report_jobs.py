@@ -10,7 +10,7 @@ from tacticlens.operators import joins as J
 from tacticlens.operators import watchlist as W
 from tacticlens.operators.unnest import explode_report_tags as explode_tags
 from tacticlens.plans import reference_sql as R
-from tacticlens.plans.common import current_alerts, current_reports
+from tacticlens.plans.common import current_alerts, current_reports, work_folder
 from tacticlens.sources import reports as S
 from tacticlens.tables import read_report_docs, read_techniques
 
@@ -20,9 +20,15 @@ REPORT_COLUMNS_SQL = ("report_id, report_title, report_description, report_sever
                       "report_link, report_visibility, report_tags, report_meta_feed, report_meta_category, fetched_at")
 
 
-def parse_report_docs(spark: SparkSession, folder: str) -> DataFrame:
-    """One current report per report id, from the valid answers."""
-    return current_reports(spark, folder)
+def parse_report_docs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write one current report per report id, and set unusable answers aside with the reason.
+
+    Returns the table ``out/reports`` as written; the others are in ``out/quarantine``.
+    """
+    out = out or work_folder(spark, "reports")
+    S.invalid_report_docs(read_report_docs(spark, folder)).write.mode("overwrite").parquet(f"{out}/quarantine")
+    current_reports(spark, folder).write.mode("overwrite").parquet(f"{out}/reports")
+    return spark.read.parquet(f"{out}/reports")
 
 
 PARSE_REPORT_DOCS_SQL = R.with_steps(R.VALID_REPORT_DOCS, R.CURRENT_REPORTS) + \

@@ -216,6 +216,18 @@ FROM enriched WHERE create_time IS NOT NULL
 GROUP BY date_trunc('week', create_time), technique_id ORDER BY period, technique_id"""
 
 
+def device_exposure_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct techniques per device and week, to spot endpoints whose exposure is growing."""
+    return A.device_exposure_trend(enriched_alerts(spark, folder))
+
+
+DEVICE_EXPOSURE_TREND_SQL = E + """, weekly AS (
+    SELECT device_id, CAST(date_trunc('week', create_time) AS DATE) AS week_start, count(DISTINCT technique_id) AS techniques
+    FROM enriched WHERE device_id IS NOT NULL AND create_time IS NOT NULL GROUP BY ALL)
+SELECT w.device_id, w.week_start, w.techniques, w.techniques - coalesce(p.techniques, 0) AS change
+FROM weekly w LEFT JOIN weekly p ON p.device_id = w.device_id AND p.week_start + 7 = w.week_start"""
+
+
 def approx_devices_by_technique(spark: SparkSession, folder: str) -> DataFrame:
     """Per technique, an estimate of distinct affected device names."""
     return A.approx_devices_by_technique(enriched_alerts(spark, folder))

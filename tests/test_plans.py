@@ -11,6 +11,7 @@ from tacticlens.operators import joins as J
 from tacticlens.operators.enrichment import enrich_alerts, technique_dimension, ttp_rows
 from tacticlens.operators.versions import latest_versions
 from tacticlens.plans import alert_jobs, catalog_jobs, enrichment_jobs, layer_jobs, report_jobs, summary_jobs
+from tacticlens.plans.common import current_reports
 from tacticlens.sources.reports import parse_report_docs
 from tests import golden
 
@@ -114,5 +115,5 @@ def test_hot_keys_are_reduced_before_their_shuffle(spark, data_dir):
     assert "partial_count" in counts
     groups = plan_text(alert_jobs.collapse_alert_groups(spark, folder))
     assert "partial_min_by" in groups
-    reports = plan_text(report_jobs.parse_report_docs(spark, folder))
+    reports = plan_text(current_reports(spark, folder))
     assert "partial_max_by" in reports

@@ -6,15 +6,56 @@ import os
 from tacticlens.operators import aggregates as A
 from tacticlens.operators import topk
 from tacticlens.operators.enrichment import enrich_alerts
-from tacticlens.operators.filters import filter_min_severity, filter_technique
+from tacticlens.operators.filters import filter_min_severity, filter_technique, sort_columns
 from tacticlens.operators.runs import COUNT_SERIES, analytics_outputs, watchlist_outputs
 from tacticlens.operators.search import search_alerts
 from tacticlens.operators.watchlist import report_activity
 from tacticlens.operators.versions import latest_versions
-from tacticlens.sources.reports import parse_report_docs
+from tacticlens.plans import layer_jobs, report_jobs
+from tacticlens.sources import csv as CSV
+from tacticlens.sources.layers import read_layers
+from tacticlens.sources.reports import invalid_report_docs, parse_report_docs
 from tests import golden
 
 
+def write_tables(spark, folder):
+    for name, rows in (("alerts", golden.alerts(spark)), ("techniques", golden.catalog(spark)), ("report_docs", golden.report_docs(spark))):
+        rows.write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_watchlist_report_writes_all_its_outputs(spark, scratch):
+    write_tables(spark, scratch)
+    out = os.path.join(scratch, "out")
+    joined = layer_jobs.watchlist_report(spark, scratch, out, "acme", golden.day(1), name="Weekly")
+    expected = watchlist_outputs(golden.alerts(spark), parse_report_docs(golden.report_docs(spark)))
+    assert sorted(ids(joined)) == sorted(ids(expected["joined"]))
+    assert len(CSV.read_csv(spark, f"{out}/watchlist_csv", CSV.text_schema(sort_columns(joined))).collect()) == joined.count()
+    unresolved = spark.read.parquet(f"{out}/unresolved_reports")
+    assert sorted(ids(unresolved, "report_id")) == sorted(ids(expected["unresolved_reports"], "report_id"))
+    [layer] = read_layers(spark, f"{out}/layers").collect()
+    assert (layer.project, layer.layer, json.loads(layer.value)["name"]) == ("acme", "watchlist", "Weekly")
+
+
+def test_analytics_report_keeps_each_run_apart(spark, scratch):
+    write_tables(spark, scratch)
+    out = os.path.join(scratch, "out")
+    for day in (1, 2):
+        layers = layer_jobs.analytics_report(spark, scratch, "acme", golden.day(day), out=out, name="Daily").collect()
+        assert len(layers) == 5 and all(json.loads(r.value)["name"].startswith("Daily") for r in layers)
+    assert read_layers(spark, f"{out}/layers").count() == 10
+    series = spark.read.json(f"{out}/series/project=acme/*/count_by_tactic")
+    expected = A.count_by_tactic(enrich_alerts(latest_versions(golden.alerts(spark)), golden.catalog(spark)))
+    assert series.count() == 2 * expected.count()
+
+
+def test_report_answers_are_stored_and_set_aside(spark, scratch):
+    write_tables(spark, scratch)
+    out = os.path.join(scratch, "out")
+    stored = report_jobs.parse_report_docs(spark, scratch, out)
+    assert sorted(ids(stored, "report_id")) == sorted(ids(parse_report_docs(golden.report_docs(spark)), "report_id"))
+    assert spark.read.parquet(f"{out}/quarantine").count() == invalid_report_docs(golden.report_docs(spark)).count()
+
+
 def ids(df, col="id"):
     return [r[col] for r in df.collect()]
 
