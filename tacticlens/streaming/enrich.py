@@ -2,7 +2,7 @@
 
 Each version of an alert keeps its own enriched rows (the key includes
 ``last_update_time``).  The catalog is a static dimension joined to the
-stream; it is broadcast after a bounded size check.
+stream; Spark broadcasts it while it is below its size threshold.
 """
 
 from __future__ import annotations
