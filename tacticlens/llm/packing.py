@@ -2,34 +2,23 @@
 
 from __future__ import annotations
 
-import os
-from base64 import b64decode
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tiktoken import Encoding
 
-#: How the byte-level BPE splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tacticlens.llm.byte_bpe import default_tokenizer, fragment_encoder
+from tacticlens.llm.words import slices
+
 #: Tokens of short pieces a task holds before it packs them.
 POOLED = 1 << 20
 #: A window's number is its task's number times this, plus its place there.
 PER_TASK = 1 << 33
 
 
-@cache
-def byte_tokenizer(ranks_file: str) -> Encoding:
-    """The byte-level BPE of a rank file; strings of special tokens are ordinary text to it."""
-    with open(ranks_file, "rb") as lines:
-        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 class TierPacker:
     """Fill windows of a few sizes with pieces, the longest pieces first.
 
@@ -70,7 +59,8 @@ class TierPacker:
 
     def _window(self, size: int, pieces: list[tuple]) -> Iterator[tuple]:
         number, offset = self.windows, 0
-        step = self.by_size[size] * size // self.step_tokens
+        # Each size counts its own steps; interleaved numbers keep the sizes' groups apart.
+        step = self.by_size[size] * size // self.step_tokens * len(self.tiers) + self.tiers.index(size)
         self.windows += 1
         self.by_size[size] += 1
         for length, doc, start, ids, _ in pieces:
@@ -119,8 +109,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, tiers: tuple[i
                    step_tokens: int = 8192, end_id: int = 0) -> DataFrame:
     """Pack every document's tokens into windows of the sizes in ``tiers``.
 
-    ``tokenizer`` is the rank file of a byte-level BPE, by default
-    byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.  Each document
+    ``tokenizer`` is the JSON file of a byte-level BPE, by default
+    byte_bpe_50k.json in the folder that TOKENIZER_DIR names.  Each document
     ends with ``end_id``; null and empty texts hold that id alone.
 
     Each task packs the documents it reads, so nothing is shuffled; only its
@@ -131,19 +121,20 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, tiers: tuple[i
     ``step_tokens`` tokens in all, for steps of equal cost).  Repeated rows are
     packed each; a null doc_id stays null; other columns are ignored.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = tokenizer or default_tokenizer()
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "window", "step_group"]
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = byte_tokenizer(path).encode_ordinary, TierPacker(tiers, step_tokens)
+        encoder, packer = fragment_encoder(path), TierPacker(tiers, step_tokens)
         base = TaskContext.get().partitionId() * PER_TASK
 
         def pieces() -> Iterator[tuple]:
             for batch in batches:
-                for doc, text in zip(batch.column(0), batch.column(1)):
-                    ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
-                    yield from packer.add(doc.as_py(), ids)
+                for start, end, texts in slices(batch.column(1)):
+                    ids, bounds = encoder.encode(texts)
+                    for i, doc in enumerate(batch.column(0).slice(start, end - start).to_pylist()):
+                        yield from packer.add(doc, np.append(ids[bounds[i]:bounds[i + 1]], end_id).astype("<u4"))
             yield from packer.finish()
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
