@@ -58,3 +58,19 @@ def alert_action_label(alert_id="id", action="sensor_action") -> Column:
 def join_list(values, sep: str) -> Column:
     """Join a list of strings; an empty list gives an empty string."""
     return F.coalesce(F.array_join(_col(values), sep), F.lit(""))
+
+
+#: JSON as the standard has it.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def one_json_value(text) -> Column:
+    """Whether a text is exactly one JSON value; keys may repeat.
+
+    The parser stops after the first value, so whatever follows it only shows
+    once the text stands inside a list and inside an object.
+    """
+    text = _col(text)
+    inside_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    inside_object = F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), "d string", STRICT_JSON)
+    return F.coalesce((F.size(inside_list) == 1) & (inside_object["d"].isNotNull() | text.rlike(r"^\s*null\s*$")), F.lit(False))

@@ -4,13 +4,13 @@ Counts are plain ``groupBy().count()``: partial aggregation combines rows
 inside each map task, so a dominant technique or device costs one row per
 task in the shuffle.  Distinct counts are planned by Spark as a two-level
 aggregation whose first shuffle is keyed on (group, id), which spreads hot
-groups across tasks.  Lists are pre-aggregated to one row per distinct item
-before they are collected, and ordered deterministically inside the group.
+groups across tasks.  Lists are pre-aggregated to one row per distinct item,
+sorted hour by hour in parallel, and joined in the hours' order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tacticlens.functions.extract import alert_action_label, join_list
@@ -18,6 +18,7 @@ from tacticlens.functions.ordering import newest_first_key, ordered_list
 
 ALERT_LIST_SEP = ",\n\n"
 DEVICE_LIST_SEP = ", "
+HOUR = 3_600_000_000  # microseconds
 
 
 def count_by(df: DataFrame, key: str, order_by_count: bool = True, distinct_alerts: bool = False) -> DataFrame:
@@ -82,6 +83,22 @@ def tactic_technique_pairs(enriched: DataFrame) -> DataFrame:
     return enriched.select("tactic", "technique_id").distinct()
 
 
+def newest_first_lists(rows: DataFrame, group: list[str], value: str, time: str, name: str,
+                       when: Column | None = None, **counts: Column) -> DataFrame:
+    """Per group, the values as one list ``name``: latest ``time`` first, nulls last, ties by value.
+
+    Every hour of a group is sorted by itself, so a group that holds a large
+    share of all rows is sorted by many tasks; the last step only puts the
+    hours' lists in order.  ``when`` excludes rows from the list.  ``counts``
+    are aggregates that add up over the hours.
+    """
+    keys = newest_first_key(time) + [F.col(value)]
+    hours = (rows.groupBy(*group, F.floor(F.unix_micros(time) / HOUR).alias("_hour"))
+             .agg(ordered_list(value, keys, when=when).alias("_values"), *(c.alias(n) for n, c in counts.items())))
+    order = [F.col("_hour").isNull(), F.coalesce(-F.col("_hour"), F.lit(0))]
+    return hours.groupBy(*group).agg(F.flatten(ordered_list("_values", order)).alias(name), *(F.sum(n).alias(n) for n in counts))
+
+
 def devices_by_technique(enriched: DataFrame, max_items: int | None = None) -> DataFrame:
     """Per (tactic, technique_id), the distinct device names, newest first.
 
@@ -92,14 +109,13 @@ def devices_by_technique(enriched: DataFrame, max_items: int | None = None) -> D
     per_device = (enriched.where(F.col("tactic").isNotNull())
                   .groupBy("tactic", "technique_id", "device_name")
                   .agg(F.max("first_event_time").alias("_newest")))
-    keys = newest_first_key("_newest") + [F.col("device_name")]
     named = F.col("device_name").isNotNull()
     if max_items is not None:
+        keys = newest_first_key("_newest") + [F.col("device_name")]
         rank = F.row_number().over(Window.partitionBy("tactic", "technique_id", named).orderBy(*keys))
         per_device = per_device.withColumn("_keep", named & (rank <= max_items))
         named = F.col("_keep")
-    lists = per_device.groupBy("tactic", "technique_id").agg(
-        ordered_list("device_name", keys, when=named).alias("devices"))
+    lists = newest_first_lists(per_device, ["tactic", "technique_id"], "device_name", "_newest", "devices", when=named)
     return lists.withColumn("devices_text", join_list("devices", DEVICE_LIST_SEP))
 
 
@@ -115,8 +131,7 @@ def alert_actions_by_technique(enriched: DataFrame, max_items: int | None = None
     combos = (enriched.groupBy("technique_id", "device_name", "id", "sensor_action")
               .agg(F.max("first_event_time").alias("_newest"), F.count(F.lit(1)).alias("_rows"))
               .withColumn("_label", alert_action_label("id", "sensor_action")))
-    keys = newest_first_key("_newest") + [F.col("_label")]
-    return _scored_lists(combos, "_label", keys, max_items, with_row_count)
+    return _scored_lists(combos, "_label", max_items, with_row_count)
 
 
 def alert_ids_by_technique(enriched: DataFrame, dedupe: bool = False, max_items: int | None = None,
@@ -134,16 +149,15 @@ def alert_ids_by_technique(enriched: DataFrame, dedupe: bool = False, max_items:
     else:
         rows = enriched.select("technique_id", "id", F.col("first_event_time").alias("_newest"),
                                F.lit(1).cast("bigint").alias("_rows"))
-    keys = newest_first_key("_newest") + [F.col("id")]
-    return _scored_lists(rows, "id", keys, max_items, with_row_count)
+    return _scored_lists(rows, "id", max_items, with_row_count)
 
 
-def _scored_lists(rows: DataFrame, value: str, keys, max_items: int | None, with_row_count: bool) -> DataFrame:
-    counts = [F.count(F.lit(1)).alias("score"), F.sum("_rows").alias("row_count")]
+def _scored_lists(rows: DataFrame, value: str, max_items: int | None, with_row_count: bool) -> DataFrame:
     if max_items is None:
-        lists = rows.groupBy("technique_id").agg(*counts, ordered_list(value, keys).alias("alerts"))
+        lists = newest_first_lists(rows, ["technique_id"], value, "_newest", "alerts",
+                                   score=F.count(F.lit(1)), row_count=F.sum("_rows"))
     else:
-        lists = _capped_lists(rows, value, keys, max_items)
+        lists = _capped_lists(rows, value, newest_first_key("_newest") + [F.col(value)], max_items)
     extra = ["row_count"] if with_row_count else []
     return lists.select(
         "technique_id", "score", "alerts", join_list("alerts", ALERT_LIST_SEP).alias("alerts_text"), *extra)

@@ -10,23 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacticlens.functions.extract import technique_from_ttp
+from tacticlens.operators.filters import flatten_structs
 
 
 def flatten_indicators(alerts: DataFrame) -> DataFrame:
     """One row per threat indicator; an alert with a null or empty list drops.
 
     The indicator fields become ``threat_indicators_process_name``,
-    ``threat_indicators_sha256`` and ``threat_indicators_ttps``.
+    ``threat_indicators_sha256`` and ``threat_indicators_ttps``; further nested
+    records are flattened the same way.
     """
     others = [F.col(f"`{c}`") for c in alerts.columns if c != "threat_indicators"]
-    exploded = alerts.select(*others, F.posexplode("threat_indicators").alias("indicator_pos", "_indicator"))
-    return exploded.select(
-        *others,
-        "indicator_pos",
-        F.col("_indicator.process_name").alias("threat_indicators_process_name"),
-        F.col("_indicator.sha256").alias("threat_indicators_sha256"),
-        F.col("_indicator.ttps").alias("threat_indicators_ttps"),
-    )
+    return flatten_structs(alerts.select(*others, F.posexplode("threat_indicators").alias("indicator_pos", "threat_indicators")))
 
 
 def explode_ttps(indicators: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacticlens.functions.extract import technique_from_tag
+from tacticlens.operators.filters import drop_unmatched_tags
 from tacticlens.operators.joins import referenced_reports
 
 
 def tag_techniques(reports: DataFrame) -> DataFrame:
     """``(report_id, tag_pos, tag, technique_id)`` for each tag that names a technique."""
     tags = reports.select("report_id", F.posexplode("report_tags").alias("tag_pos", "tag"))
-    return tags.withColumn("technique_id", technique_from_tag("tag")).where(F.col("technique_id").isNotNull())
+    return drop_unmatched_tags(tags.withColumn("technique_id", technique_from_tag("tag")))
 
 
 def report_techniques(reports: DataFrame) -> DataFrame:
@@ -34,14 +35,14 @@ def report_activity(alerts: DataFrame, reports: DataFrame) -> DataFrame:
     """Per report that alerts name and that has a valid answer: its reach on the fleet.
 
     ``(report_id, report_title, alerts, devices, tenants, newest_alert)``:
-    distinct alert ids, device names and tenants pointing to the report and
-    their latest ``create_time``; most alerts first.  Alerts are aggregated
+    alerts (``alerts`` holds each id once), distinct device names and tenants
+    pointing to the report and their latest ``create_time``; most alerts first.  Alerts are aggregated
     per report id before the join, so the join sees one row per report and
     a report named by a large share of alerts costs one row per map task.
     """
     per_report = (alerts.where(F.col("report_id").isNotNull())
                   .groupBy("report_id")
-                  .agg(F.count_distinct("id").alias("alerts"),
+                  .agg(F.count("id").alias("alerts"),
                        F.count_distinct("device_name").alias("devices"),
                        F.count_distinct("org_key").alias("tenants"),
                        F.max("create_time").alias("newest_alert")))

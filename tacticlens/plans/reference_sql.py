@@ -47,6 +47,8 @@ ENRICHED = """enriched AS (
     JOIN technique_rows c ON t.mitre_technique = c.technique_id
 )"""
 
+ENRICHED_OF_ALL_TYPES = ENRICHED.replace(" WHERE type = 'CB_ANALYTICS'", "")
+
 VALID_REPORT_DOCS = """report_answers AS (
     SELECT *, CASE
         WHEN NOT json_valid(body) THEN 'not_json'

@@ -10,7 +10,10 @@ from tacticlens.operators import joins as J
 from tacticlens.operators import watchlist as W
 from tacticlens.operators.unnest import explode_report_tags as explode_tags
 from tacticlens.plans import reference_sql as R
-from tacticlens.plans.common import current_alerts, current_reports, work_folder
+from tacticlens.operators.coverage import technique_coverage as coverage
+from tacticlens.operators.enrichment import enrich_alerts
+from tacticlens.operators.filters import filter_lookback, lookback_start
+from tacticlens.plans.common import DEFAULT_AS_OF, current_alerts, current_reports, work_folder
 from tacticlens.sources import reports as S
 from tacticlens.tables import read_report_docs, read_techniques
 
@@ -144,8 +147,8 @@ JOIN report_techniques t ON a.report_id = t.report_id"""
 def watchlist_technique_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per technique id named by reports: distinct matched alerts and reports."""
     rows = watchlist_alert_techniques(spark, folder)
-    return rows.groupBy("technique_id").agg(
-        F.count_distinct("id").alias("alerts"), F.count_distinct("report_id").alias("reports"))
+    # Each alert names one report, so it has at most one row per technique.
+    return rows.groupBy("technique_id").agg(F.count("*").alias("alerts"), F.count_distinct("report_id").alias("reports"))
 
 
 WATCHLIST_TECHNIQUE_COUNTS_SQL = R.with_steps(
@@ -192,3 +195,25 @@ REPORT_ACTIVITY_SQL = R.REPORT_STEPS + """SELECT a.report_id, r.report_title, co
        max(a.create_time) AS newest_alert
 FROM current_alerts a JOIN current_reports r ON a.report_id = r.report_id
 GROUP BY a.report_id, r.report_title ORDER BY alerts DESC, a.report_id"""
+
+
+def technique_coverage(spark: SparkSession, folder: str, days: int = 7, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per live top-level technique: recent alerts that show it, reports that watch for it, and whether it is a gap."""
+    recent = filter_lookback(current_alerts(spark, folder, lookback_start(days, as_of)), days, as_of)
+    catalog = read_techniques(spark, folder)
+    return coverage(catalog, enrich_alerts(recent, catalog), recent, current_reports(spark, folder))
+
+
+TECHNIQUE_COVERAGE_SQL = R.with_steps(
+    R.CURRENT_ALERTS, R.INDICATOR_ROWS, R.TTP_ROWS, R.TECHNIQUE_ROWS, R.ENRICHED, R.VALID_REPORT_DOCS, R.CURRENT_REPORTS,
+    _REPORT_TAGS_SQL, _REPORT_TECHNIQUES_SQL) + """, recent AS (
+    SELECT id, report_id FROM current_alerts WHERE create_time BETWEEN TIMESTAMPTZ '2026-08-25 00:00:00+00' AND TIMESTAMPTZ '2026-09-01 00:00:00+00'
+), counted AS (
+    SELECT c.technique_id, c.technique,
+           (SELECT count(DISTINCT e.id) FROM enriched e WHERE e.technique_id = c.technique_id AND e.id IN (SELECT id FROM recent)) AS analytics_alerts,
+           (SELECT count(DISTINCT a.id) FROM recent a JOIN report_techniques r ON a.report_id = r.report_id
+            WHERE r.technique_id = c.technique_id) AS watchlist_alerts,
+           (SELECT count(DISTINCT r.report_id) FROM report_techniques r WHERE r.technique_id = c.technique_id) AS reports
+    FROM (SELECT DISTINCT technique_id, technique FROM technique_rows) c
+)
+SELECT *, CASE WHEN analytics_alerts + watchlist_alerts > 0 THEN 'seen' WHEN reports > 0 THEN 'watched' ELSE 'gap' END AS status FROM counted"""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tacticlens.operators import aggregates as A
 from tacticlens.operators import filters as FL
 from tacticlens.plans import reference_sql as R
-from tacticlens.plans.common import DEFAULT_AS_OF, enriched_alerts
+from tacticlens.operators.incidents import device_incidents as incidents
+from tacticlens.plans.common import DEFAULT_AS_OF, current_alerts, enriched_alerts
 
 E = R.ENRICHED_STEPS
 
@@ -231,3 +234,24 @@ FROM weekly w LEFT JOIN weekly p ON p.device_id = w.device_id AND p.week_start +
 def approx_devices_by_technique(spark: SparkSession, folder: str) -> DataFrame:
     """Per technique, an estimate of distinct affected device names."""
     return A.approx_devices_by_technique(enriched_alerts(spark, folder))
+
+
+def device_incidents(spark: SparkSession, folder: str, gap: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Each device's alerts as incidents separated by pauses longer than ``gap``, with their tactics in order."""
+    return incidents(current_alerts(spark, folder), enriched_alerts(spark, folder, "ALL"), gap)
+
+
+DEVICE_INCIDENTS_SQL = R.with_steps(R.CURRENT_ALERTS, R.INDICATOR_ROWS, R.TTP_ROWS, R.TECHNIQUE_ROWS, R.ENRICHED_OF_ALL_TYPES) + """, alert_times AS (
+    SELECT id, device_id, severity, coalesce(first_event_time, create_time) AS t FROM current_alerts WHERE device_id IS NOT NULL
+), marked AS (
+    SELECT *, CAST(coalesce(t - lag(t) OVER (PARTITION BY device_id ORDER BY t, id) > INTERVAL 24 HOURS, true) AS INTEGER) AS opens FROM alert_times
+), placed AS (
+    SELECT *, sum(opens) OVER (PARTITION BY device_id ORDER BY t, id) AS incident FROM marked
+), shown AS (
+    SELECT p.device_id, p.incident, e.tactic, min(p.t) AS first_time FROM placed p JOIN enriched e ON e.id = p.id
+    WHERE e.tactic IS NOT NULL GROUP BY ALL
+), tactic_lists AS (
+    SELECT device_id, incident, list(tactic ORDER BY first_time, tactic) AS tactics FROM shown GROUP BY ALL
+)
+SELECT device_id, min(t) AS started, max(t) AS ended, count(*) AS alerts, max(severity) AS max_severity, coalesce(any_value(tactics), []) AS tactics
+FROM placed LEFT JOIN tactic_lists USING (device_id, incident) GROUP BY device_id, incident"""

@@ -40,6 +40,9 @@ ALERTS = T.StructType(
 
 ALERT_COLUMNS = [f.name for f in ALERTS.fields]
 
+# The types that the alert service raises.
+ALERT_TYPES = ["CB_ANALYTICS", "WATCHLIST", "DEVICE_CONTROL"]
+
 CATALOG = T.StructType(
     [
         T.StructField("technique_id", T.StringType()),

@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tacticlens.functions.extract import STRICT_JSON, one_json_value
 from tacticlens.schemas import REPORT_COLUMNS, REPORT_FIELDS
 
+REPORT_KEYS = """id variant, title variant, description variant, severity variant, timestamp variant, link variant,
+    visibility variant, tags variant, meta struct<feed: variant, category: variant>"""
+
 NOT_JSON = "not_json"
 NOT_OBJECT = "not_object"
 NO_ID = "no_id"
@@ -22,11 +26,12 @@ NO_ID = "no_id"
 def _doc() -> Column:
     """The body as a VARIANT; null unless it is exactly one JSON value.
 
-    The parser stops after the first value, so text behind it only shows once
-    the body stands inside a list and inside an object.
+    A VARIANT can't hold a key twice.  Of an object that repeats keys, the
+    report's own keys are kept, each with its last value.
     """
-    return F.expr("""CASE WHEN try_parse_json('[' || body || ']') IS NOT NULL
-        AND try_parse_json('{"d":' || body || '}') IS NOT NULL THEN try_parse_json(body) END""")
+    body = F.col("body")
+    repeated = F.try_parse_json(F.to_json(F.from_json(body, REPORT_KEYS, STRICT_JSON)))
+    return F.when(one_json_value(body), F.coalesce(F.try_parse_json(body), repeated))
 
 
 def classify_report_docs(report_docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ counts are compared with exact distinct counts.
 import json
 import os
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tacticlens.operators.enrichment import enrich_alerts
 from tacticlens.operators.filters import project_layer_columns
 from tacticlens.operators.versions import latest_versions
 from tacticlens.operators.watchlist import report_tag_techniques
+from tacticlens.sources.device_sketches import devices_between, read_daily_sketches, rolling_devices, write_daily_sketches
 from tacticlens.sources.reports import parse_report_docs
 from tacticlens.tables import read_alerts, read_report_docs, read_techniques
 
@@ -127,3 +129,22 @@ def test_capped_lists_are_prefixes_of_full_lists(enriched, cap):
         for technique, r in capped.items():
             assert r.alerts == full[technique].alerts[:cap]
             assert (r.score, r.row_count) == (full[technique].score, full[technique].row_count)
+
+
+def test_devices_of_any_span_from_daily_sketches(spark, enriched, rows, scratch):
+    write_daily_sketches(enriched, scratch)
+    write_daily_sketches(enriched.where("create_time < timestamp'2026-07-01'"), scratch)
+    seen = defaultdict(set)
+    for r in rows:
+        seen[r["technique_id"], r["create_time"].date()].add(r["device_id"])
+    sketches = read_daily_sketches(spark, scratch)
+    for days in (1, 30):
+        found = {(r.technique_id, r.day): r.devices_estimate for r in rolling_devices(sketches, days).collect()}
+        assert set(found) == set(seen)
+        for (technique, day), estimate in found.items():
+            exact = set().union(*(seen.get((technique, day - timedelta(days=n)), ()) for n in range(days))) - {None}
+            assert abs(estimate - len(exact)) <= 0.05 * len(exact)
+    first, last = date(2026, 6, 20), date(2026, 8, 3)
+    for r in devices_between(sketches, first, last).collect():
+        exact = set().union(*(d for (t, day), d in seen.items() if t == r.technique_id and first <= day <= last)) - {None}
+        assert abs(r.devices_estimate - len(exact)) <= 0.05 * len(exact)

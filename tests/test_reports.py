@@ -60,3 +60,14 @@ def test_text_behind_the_object_is_not_a_report(spark):
     docs = golden.report_docs(spark, [(f"j{i}", golden.day(4), 200, '{"id": "j"}' + end) for i, end in enumerate([" junk", "{}", ",1", "}", " \n"])])
     bad = {r.requested_id: r.reason for r in invalid_report_docs(docs).collect() if r.requested_id[0] == "j"}
     assert bad == {f"j{i}": "not_json" for i in range(4)}
+
+
+def test_repeated_keys_are_valid_json(spark):
+    bodies = ['{"id": "k0", "x": 1, "x": 2}', '{"id": "k1", "title": "old", "title": "new", "meta": {"feed": "f", "feed": "g"}, "tags": ["t1234"]}',
+              '{"id": 5, "x": 1, "x": 2}', "{'id': 'k3'}", "null"]
+    docs = golden.report_docs(spark, [(f"k{i}", golden.day(4), 200, b) for i, b in enumerate(bodies)])
+    found = {r.report_id: r for r in parse_report_docs(docs).collect() if r.report_id[0] == "k"}
+    assert set(found) == {"k0", "k1"}
+    assert (found["k1"].report_title, found["k1"].report_meta_feed, found["k1"].report_tags) == ("new", "g", ["t1234"])
+    bad = {r.requested_id: r.reason for r in invalid_report_docs(docs).collect() if r.requested_id[0] == "k"}
+    assert bad == {"k2": "no_id", "k3": "not_json", "k4": "not_object"}

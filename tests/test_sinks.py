@@ -41,10 +41,37 @@ def test_enriched_csv_round_trip(spark, scratch):
     back = CSV.read_csv(spark, path, rows.schema)
     assert back.columns == rows.columns
     assert collected(back) == collected(rows)
-    text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in os.listdir(path) if f.endswith(".csv"))
+    text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in os.listdir(path) if f.startswith("part-"))
     assert '"say ""hi"", then leave"' in text and '  edge blanks  ' in text and ',"",' in text
 
 
+def test_csv_files_follow_every_quoting_rule(spark, scratch):
+    values = [("plain", "plain"), (" lead", '" lead"'), ("trail\t", '"trail\t"'), ("a,b", '"a,b"'), ('a"b', '"a""b"'), ("a\nb", '"a\nb"'),
+              ("", '""'), (None, ""), ("grün ✓", "grün ✓"), ("#x", "#x"), ("mid dle", "mid dle")]
+    time = datetime(2026, 3, 29, 1, 30, 0, 7, tzinfo=timezone.utc)
+    rows = [(i, v, time if i % 2 else None) for i, (v, _) in enumerate(values)]
+    df = spark.createDataFrame(rows, 'n int, `a "b"` string, t timestamp').coalesce(1)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")  # where this time falls into the change to summer time
+        CSV.write_csv(df, path := os.path.join(scratch, "csv"))
+        assert CSV.read_csv(spark, path, df.schema).exceptAll(df).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = "".join(open(os.path.join(path, f), encoding="utf-8", newline="").read() for f in os.listdir(path) if f.startswith("part-"))
+    lines = [f"{i},{field},{'2026-03-29T01:30:00.000007Z' if i % 2 else ''}\n" for i, (_, field) in enumerate(values)]
+    assert text == 'n,"a ""b""",t\n' + "".join(lines)
+
+
+def test_every_csv_file_has_a_header_and_an_empty_table_too(spark, scratch):
+    df = spark.range(10).selectExpr("id", "string(id) AS text").repartition(3)
+    for rows, files in ((df, 3), (df.limit(0), 1)):
+        CSV.write_csv(rows, path := os.path.join(scratch, str(files)))
+        texts = [open(os.path.join(path, f)).read() for f in os.listdir(path) if f.startswith("part-")]
+        assert len([t for t in texts if t]) == files and all(t.startswith("id,text\n") for t in texts if t)
+        assert CSV.read_csv(spark, path, df.schema).count() == rows.count()
+
+
 def test_watchlist_csv_lists_as_json(spark, scratch):
     df = awkward_alerts(spark).withColumn("report_tags", F.array(F.lit("a\"b"), F.lit(None).cast("string")))
     path = os.path.join(scratch, "wcsv")
@@ -79,6 +106,14 @@ def test_empty_export_replaces_an_earlier_one(spark, scratch):
     assert [r.alert_type for r in back.alerts.select("alert_type").distinct().collect()] == ["cb_analytics"]
 
 
+def test_a_search_for_all_types_clears_those_without_alerts(spark, scratch):
+    alerts = golden.alerts(spark)
+    write_alert_export(alerts, scratch, "p", searched="ALL")
+    write_alert_export(alerts.where("type = 'WATCHLIST'"), scratch, "p", searched="ALL")
+    back = read_export_folders(spark, scratch)
+    assert back.errors.isEmpty() and [r.alert_type for r in back.alerts.select("alert_type").distinct().collect()] == ["watchlist"]
+
+
 def test_null_fields_stay_in_json_text(spark, scratch):
     df = awkward_alerts(spark).withColumn("threat_indicators", F.expr(
         "transform(threat_indicators, i -> struct(i.process_name, cast(null as string) AS sha256, i.ttps))"))
@@ -101,6 +136,10 @@ def test_bad_export_files_are_reported(spark, scratch):
         f.write('{"results": [{"id": "b3"}]}\n{"results": [{"id": "b4"}]}')
     with open(os.path.join(scratch, "trailing.json"), "w") as f:
         f.write('{"results": [{"id": "b5"}]} more')
+    with open(os.path.join(scratch, "bracket.json"), "w") as f:
+        f.write('{"results": [{"id": "b6"}]}] trailing {"results": []}')
+    with open(os.path.join(scratch, "brace.json"), "w") as f:
+        f.write('{"results": [{"id": "b7"}]}} trailing')
     scan = read_alert_exports(spark, scratch)
     rows = scan.alerts.collect()
     assert [(r.id, r.severity, r.create_time.isoformat(), r.type) for r in rows] == [
@@ -109,7 +148,7 @@ def test_bad_export_files_are_reported(spark, scratch):
     assert rows[0].create_time.replace(tzinfo=timezone.utc).timestamp() == \
         datetime(2024, 1, 2, 3, 4, 5, 123456, tzinfo=timezone.utc).timestamp()
     assert sorted(os.path.basename(r.file) for r in scan.errors.collect()) == [
-        "broken.json", "not_list.json", "trailing.json", "two.json"]
+        "brace.json", "bracket.json", "broken.json", "not_list.json", "trailing.json", "two.json"]
 
 
 def test_catalog_snapshot_reader(spark, scratch):
