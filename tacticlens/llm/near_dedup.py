@@ -21,6 +21,8 @@ BAND = 5
 SLACK = 0.14
 #: Documents compared with as many others in one task at the crowded buckets.
 BLOCK = 1000
+#: At most this many buckets can hold more than one part in so many of all rows.
+HOT = 10_000
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -58,12 +60,13 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: the full set of its distinct shingles, as sorted hashes."""
+    """Per document: the full set of its distinct shingles, as sorted hashes, and the set's print."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _sets(batches, words):
-            yield pa.RecordBatch.from_arrays([ids, _items(sets)], ["doc_id", "items"])
+            prints = np.array([mix(s, 11).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(prints), _items(sets)], ["doc_id", "print_a", "items"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, items array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, print_a long, items array<long>")
 
 
 def _as_set(items: pa.Scalar) -> np.ndarray:
@@ -82,11 +85,23 @@ def _confirmed(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(one) + len(other) - both)
 
 
+def _with_bucket_facts(rows: DataFrame, facts: DataFrame, size: str) -> DataFrame:
+    """Join ``facts`` (one row per bucket, its number of rows in ``size``) to ``rows`` without gathering a crowded bucket.
+
+    Buckets with more than a HOT-th of all rows are fewer than HOT, so their
+    facts are sent to all tasks; only the others are joined by a shuffle.
+    """
+    limit = (facts.agg(F.sum(size)).first()[0] or 0) / HOT
+    hot = F.broadcast(facts.where(F.col(size) > limit))
+    others = rows.join(hot.select("bucket"), "bucket", "left_anti").join(facts.where(F.col(size) <= limit), "bucket")
+    return rows.join(hot, "bucket").unionByName(others)
+
+
 def _verified_pairs(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """The pairs whose registers make the threshold likely and whose full sets meet it."""
-    side = lambda name: profiles.select(*(F.col(c).alias(f"{name}_{c}") for c in ("doc_id", "registers", "items")))
-    rows = (pairs.join(side("one"), pairs.one == F.col("one_doc_id")).join(side("other"), pairs.other == F.col("other_doc_id"))
-            .select("one", "other", "one_registers", "other_registers", "one_items", "other_items"))
+    side = lambda name: profiles.select(F.struct("doc_id", "print_a").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("registers", "items")))
+    rows = (pairs.join(side("one"), "one").join(side("other"), "other")
+            .select("one.doc_id", F.col("other.doc_id").alias("other_id"), "one_registers", "other_registers", "one_items", "other_items"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +110,7 @@ def _verified_pairs(pairs: DataFrame, profiles: DataFrame, percent: int) -> Data
             likely = likely_jaccard(_register_rows(batch.column(2)), _register_rows(batch.column(3)), *sizes)
             keep = [int(i) for i in np.flatnonzero(likely >= percent / 100 - SLACK)
                     if _confirmed(_as_set(one[int(i)]), _as_set(other[int(i)]), percent)]
-            yield batch.select([0, 1]).take(pa.array(keep, pa.int64()))
+            yield pa.RecordBatch.from_arrays([c.take(pa.array(keep, pa.int64())) for c in batch.columns[:2]], ["one", "other"])
 
     return rows.mapInArrow(run, "one long, other long")
 
@@ -103,25 +118,25 @@ def _verified_pairs(pairs: DataFrame, profiles: DataFrame, percent: int) -> Data
 def _links_across(members: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Links between documents of one bucket that the links so far leave apart.
 
-    ``members`` has (bucket, doc_id, component).  In each bucket the largest
+    ``members`` has (bucket, doc_id, print_a, component).  In each bucket the largest
     component needs no look inside itself; every document outside it is
     compared with the whole bucket, in blocks of bounded size, and at most one
     link to each other component is returned for it in a block.
     """
     sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    split = (sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+    split = staged(sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
                                          F.sum("n").alias("total"), (F.sum("n") - F.max("n")).alias("outside"))
              .where("outside > 0")
-             .select("bucket", "largest", F.ceil(F.col("total") / BLOCK).cast("int").alias("blocks"),
-                     F.ceil(F.col("outside") / BLOCK).cast("int").alias("outer_blocks")))
-    placed = members.join(split, "bucket")
+             .select("bucket", "largest", "total", F.ceil(F.col("total") / BLOCK).cast("int").alias("blocks"),
+                     F.ceil(F.col("outside") / BLOCK).cast("int").alias("outer_blocks")), "crowded")
+    placed = _with_bucket_facts(members, split, "total")
     place = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
-    every = placed.select("bucket", "doc_id", "component", F.lit(False).alias("outer"), place("blocks").alias("block"),
+    every = placed.select("bucket", "doc_id", "print_a", "component", F.lit(False).alias("outer"), place("blocks").alias("block"),
                           F.explode(F.sequence(F.lit(0), F.col("outer_blocks") - 1)).alias("outer_block"))
     outer = placed.where("component != largest").select(
-        "bucket", "doc_id", "component", F.lit(True).alias("outer"),
+        "bucket", "doc_id", "print_a", "component", F.lit(True).alias("outer"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), place("outer_blocks").alias("outer_block"))
-    rows = every.unionByName(outer).join(profiles, "doc_id")
+    rows = every.unionByName(outer).join(profiles, ["doc_id", "print_a"])
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -169,31 +184,36 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Null, empty and blank texts have no shingles, link with nothing and are
     kept.  Repeated rows are linked; rows that share a doc_id but differ in
-    text are links of one node.  A row without doc_id is returned with a null
+    text are one document with the links of all its texts.  A row without doc_id is returned with a null
     component and kept.  Other columns are ignored.
     """
     sketched = staged(sketches(docs, words), "sketches")
     classes = staged(
         sketched.where("n_shingles > 0 and doc_id is not null").groupBy("print_a", "print_b")
         .agg(F.min("doc_id").alias("doc_id"), F.first("registers").alias("registers")), "classes")
+    several = (sketched.where("n_shingles > 0").groupBy("doc_id")
+               .agg(F.min("print_a").alias("least"), F.max("print_a").alias("most")).where("least != most").select("doc_id"))
+    own = (sketched.join(several, "doc_id", "left_semi").select(F.col("doc_id").alias("one"), "print_a", "print_b")
+           .join(classes.select("print_a", "print_b", F.col("doc_id").alias("other")), ["print_a", "print_b"]).select("one", "other"))
 
     width = 2 * BAND
-    bands = classes.select("doc_id", F.explode(F.expr(
+    bands = classes.select("doc_id", "print_a", F.explode(F.expr(
         f"transform(sequence(0, {REGISTERS // BAND - 1}), i -> "
         f"xxhash64(i, substring(registers, i * {width} + 1, {width})))")).alias("bucket"))
-    groups = bands.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("members")).where("members > 1")
-    members = staged(bands.join(groups, "bucket"), "buckets")
+    groups = staged(bands.groupBy("bucket").agg(F.min(F.struct("doc_id", "print_a")).alias("centre"), F.count("*").alias("members"))
+                    .where("members > 1"), "groups")
+    members = staged(_with_bucket_facts(bands, groups, "members"), "buckets")
     involved = members.select("doc_id").distinct()
     profiles = staged(
         shingle_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), words)
-        .dropDuplicates(["doc_id"]).join(classes.select("doc_id", "registers").dropDuplicates(["doc_id"]), "doc_id"), "profiles")
+        .dropDuplicates(["doc_id", "print_a"]).join(classes.select("doc_id", "print_a", "registers"), ["doc_id", "print_a"]), "profiles")
 
-    pairs = (members.where("doc_id != centre").select(F.col("centre").alias("one"), F.col("doc_id").alias("other"))
-             .distinct())
-    links = staged(_verified_pairs(pairs, profiles, percent), "pairs")
+    node = F.struct("doc_id", "print_a")
+    pairs = members.where(node != F.col("centre")).select(F.col("centre").alias("one"), node.alias("other")).distinct()
+    links = staged(_verified_pairs(pairs, profiles, percent).unionByName(own), "pairs")
     grouped = components(links, "one", "other")
     crowded = (members.where("members > 2").join(grouped, F.col("doc_id") == F.col("node"), "left")
-               .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+               .select("bucket", "doc_id", "print_a", F.coalesce("component", "doc_id").alias("component")))
     across = staged(_links_across(crowded, profiles, percent), "pairs")
     merged = components(across.unionByName(grouped.select(F.col("node").alias("one"), F.col("component").alias("other"))),
                         "one", "other")

@@ -35,10 +35,11 @@ def longest_repeats(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         new = np.r_[True, key[1:] != key[:-1]]
         return np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
 
+    narrow = np.int32 if n < 1 << 31 else np.int64
     order = np.argsort(letters)
     rank = np.empty(n, np.int64)
     rank[order] = starts_of(letters[order])
-    ranks = [rank]
+    ranks = [rank.astype(narrow)]
     active = np.arange(n)
     reach = 1
     while True:
@@ -54,7 +55,7 @@ def longest_repeats(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         part = starts_of(rank[active] * (n + 1) + following)
         rank = rank.copy()
         rank[active] += part - group
-        ranks.append(rank)
+        ranks.append(rank.astype(narrow))
         reach *= 2
 
     suffixes = np.empty(n, np.int64)
@@ -116,11 +117,11 @@ def _measures(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
-def repeated_passages(docs: DataFrame, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def repeated_passages(docs: DataFrame, carried: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
     """Measure each text's words, symbols, repeated lines and repeated passages.
 
     A passage is a run of at least five words found twice or more in the same
-    text.  Returns the ``carried`` columns, n_words, word_chars, n_symbols, n_dup_lines,
+    text, the column ``text``.  Returns the ``carried`` columns, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words (words inside such passages), longest_repeat (words of the
     longest one) and repeated_spans (the passages' union as first word and
     number of words).  Null, empty and blank texts measure zero.  Repeated
@@ -130,7 +131,7 @@ def repeated_passages(docs: DataFrame, carried: tuple[str, ...] = ("doc_id",)) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end, texts in slices(batch.column("_text")):
+            for start, end, texts in slices(batch.column(text)):
                 found = _measures(texts)
                 spans = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(found["span_counts"])]).astype(np.int32)),
@@ -145,18 +146,18 @@ def repeated_passages(docs: DataFrame, carried: tuple[str, ...] = ("doc_id",)) -
     for name in counts:
         schema = schema.add(name, "long")
     schema = schema.add("repeated_spans", ArrayType(StructType().add("first_word", "long").add("words", "long")))
-    return docs.select(*carried, F.col("text").alias("_text")).mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys((*carried, text))).mapInArrow(run, schema)
 
 
 def quality_verdicts(docs: DataFrame, carried: tuple[str, ...] = ("doc_id",), min_words: int = 10, max_repeated_percent: int = 20,
-                     max_longest_repeat: int = 100) -> DataFrame:
+                     max_longest_repeat: int = 100, text: str = "text") -> DataFrame:
     """Judge each text by its length and its repeated passages.
 
     ``base_failed`` marks texts that are too short or whose repeated passages
     cover more than ``max_repeated_percent`` of their words; ``kept`` also asks
     that no single repeat be longer than ``max_longest_repeat`` words.
     """
-    measured = repeated_passages(docs, carried)
+    measured = repeated_passages(docs, carried, text)
     return (measured
             .withColumn("base_failed", (F.col("n_words") < min_words)
                         | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")))

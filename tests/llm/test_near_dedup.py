@@ -44,3 +44,11 @@ def test_odd_rows(spark):
     assert [group[i] for i in (1, 2, 3, 4, 14)] == [1] * 5
     assert all(group[i] == i for i in range(5, 12))
     assert near_duplicates(odd_documents(spark, empty=True)).count() == 0
+
+
+def test_two_texts_under_one_id_join_their_groups(spark):
+    rng = random.Random(9)
+    one, other = (" ".join(f"{p}{rng.randrange(500)}" for _ in range(60)) for p in "ab")
+    rows = [(5, one), (5, other), (3, one + " more"), (8, other + " more"), (9, "apart")]
+    found = {(r.doc_id, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(3, 3), (5, 3), (8, 3), (9, 9)}

@@ -29,3 +29,18 @@ def test_equals_comparing_all_pairs(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_tiles_of_one_cell_and_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr("tacticlens.llm.vector_dedup.TILE", 40)
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.normal(size=(100, 8)), 4, axis=0) + rng.normal(size=(400, 8)) * 0.1
+    rows = [(i, v.tolist(), "x", 1) for i, v in enumerate(vectors)]
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    every = vectors.astype(np.float32).astype(float)
+    every /= np.linalg.norm(every, axis=1)[:, None]
+    assert [found[i] for i in range(400)] == ((every @ every.T >= 0.95).sum(axis=1) - 1).tolist()
+    same_id = [(7, [1.0, 0.0], None, 1), (7, [0.0, 1.0], None, 1), (8, [0.0, 1.0], None, 1), (None, [0.0, 1.0], None, 1)]
+    again = near_duplicate_vectors(spark.createDataFrame(same_id, SCHEMA)).collect()
+    assert sorted((r.vec_id or 0, r.component_id, r.kept) for r in again if r.vec_id) == [(7, 7, True), (7, 7, True), (8, 7, False)]
+    assert len(again) == 4
