@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tacticlens.llm.staging import staged
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+#: Common endings of two parts under which anybody can register a name.
+SHARED_ENDINGS = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp", "or.jp", "co.kr", "com.cn",
+                  "com.hk", "com.sg", "com.tw", "co.in", "co.id", "co.il", "com.tr", "co.za", "com.br", "com.ar", "com.mx", "com.ua")
 
 
 def host_of(url: Column) -> Column:
@@ -30,11 +33,40 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*found) if found else F.lit(None).cast("string")
 
 
+def readable(html: str, min_words: int = 50, max_repeated: float = 0.3) -> Column:
+    """Whether a page's text has ``min_words`` words, and at most ``max_repeated`` of its three-word runs repeat earlier ones."""
+    parts = F.transform(F.split(html, "<"), lambda part, i: F.when((i > 0) & part.rlike("^(?i:script|style)"), F.lit(""))
+                        .otherwise(F.substring(part, F.instr(part, F.lit(">")) + 1, F.length(part))))
+    words = F.filter(F.split(F.array_join(parts, " "), r"\s+"), lambda w: w != "")
+
+    def judged(words: Column) -> Column:
+        runs = F.arrays_zip(words, F.slice(words, F.lit(2), F.size(words)), F.slice(words, F.lit(3), F.size(words)))
+        return (F.size(words) >= min_words) & (F.size(F.array_distinct(runs)) >= (1 - max_repeated) * F.size(runs))
+
+    # The words are bound once, not worked out anew for each use.
+    return F.coalesce(F.element_at(F.transform(F.array(words), judged), 1), F.lit(False))
+
+
+def with_domain(hosts: DataFrame, shared_endings: tuple[str, ...] = SHARED_ENDINGS) -> DataFrame:
+    """Add the registered ``domain`` of each host and the ``suffix`` it is registered under.
+
+    Ports and user names don't count.  A numeric address is a domain of its own.
+    """
+    name = F.regexp_replace("host", r"^.*@|:\d*$|\.$", "")
+    numeric = name.rlike(r"^(\d+(\.\d+){3}|\[.*\])$")
+    ending = F.substring_index(name, ".", -2)
+    shared = ending.isin(list(shared_endings))
+    return hosts.withColumns({
+        "domain": F.when(numeric, name).when(shared, F.substring_index(name, ".", -3)).otherwise(ending),
+        "suffix": F.when(numeric, "numeric").when(shared, ending).otherwise(F.substring_index(name, ".", -1))})
+
+
 def _shrunk(groups: DataFrame, prior: str, name: str) -> DataFrame:
-    """Add each group's posterior mean under a beta prior around ``prior``.
+    """Add each group's posterior mean and variance under a beta prior around ``prior``.
 
     The prior's weight in pages follows from how far the groups scatter around
-    their priors beyond what chance explains (method of moments).
+    their priors beyond what chance explains (method of moments).  The prior is
+    itself an estimate; its variance counts as far as the group leans on it.
     """
     m = F.col(prior)
     spread = groups.where("n > 1").agg(
@@ -42,31 +74,32 @@ def _shrunk(groups: DataFrame, prior: str, name: str) -> DataFrame:
         F.sum(F.col("n") * (F.col("n") - 1) * m * (1 - m))).first()
     alike = min(max((spread[0] or 0) / spread[1], 1e-3), 0.999) if spread[1] else 0.5
     weight = 1 / alike - 1
-    return groups.withColumn(name, (F.col("good") + weight * m) / (F.col("n") + weight)).withColumn(f"{name}_weight", F.lit(weight))
+    total = F.col("n") + weight
+    mean = (F.col("good") + weight * m) / total
+    return groups.withColumns({name: mean, f"{name}_variance": mean * (1 - mean) / (total + 1) + F.pow(weight / total, 2) * F.col(f"{prior}_variance")})
 
 
-def host_reputations(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+def host_reputations(pages: DataFrame, outcomes: DataFrame, shared_endings: tuple[str, ...] = SHARED_ENDINGS) -> DataFrame:
     """Per host: how likely its pages are good, as a beta posterior.
 
     ``pages`` has page_id and host, ``outcomes`` page_id and good (boolean) for
     some pages.  A host's labelled pages are weighed against its registered
-    domain (the last two labels), the domain against its suffix (the last
-    label) and the suffix against all pages, so hosts with few or no labelled
+    domain, the domain against its suffix and the suffix against all pages, so hosts with few or no labelled
     pages lean on what stands above them.  Returns host, n (labelled pages),
     good, mean and deviation.
     """
     judged = pages.join(outcomes.where("good is not null").groupBy("page_id").agg(F.min("good").alias("good")), "page_id", "left")
-    hosts = staged(judged.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.count_if("good"), F.lit(0)).alias("good"))
-                   .withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)), "hosts")
+    hosts = staged(with_domain(judged.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.count_if("good"), F.lit(0)).alias("good")),
+                               shared_endings), "hosts")
     total = hosts.agg(F.sum("good"), F.sum("n")).first()
     sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
-    suffixes = hosts.groupBy("suffix").agg(*sums).withColumn("every", F.lit(((total[0] or 0) + 1) / ((total[1] or 0) + 2)))
-    suffixes = staged(_shrunk(suffixes, "every", "suffix_mean").select("suffix", "suffix_mean"), "suffixes")
+    every = ((total[0] or 0) + 1) / ((total[1] or 0) + 2)
+    suffixes = hosts.groupBy("suffix").agg(*sums).withColumns({"every": F.lit(every), "every_variance": F.lit(every * (1 - every) / ((total[1] or 0) + 3))})
+    suffixes = staged(_shrunk(suffixes, "every", "suffix_mean").select("suffix", "suffix_mean", "suffix_mean_variance"), "suffixes")
     domains = hosts.groupBy("domain", "suffix").agg(*sums).join(suffixes, "suffix")
-    domains = staged(_shrunk(domains, "suffix_mean", "domain_mean").select("domain", "domain_mean"), "domains")
+    domains = staged(_shrunk(domains, "suffix_mean", "domain_mean").select("domain", "domain_mean", "domain_mean_variance"), "domains")
     found = _shrunk(hosts.join(domains, "domain"), "domain_mean", "mean")
-    return found.select("host", "n", "good", "mean",
-                        F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("n") + F.col("mean_weight") + 1)).alias("deviation"))
+    return found.select("host", "n", "good", "mean", F.sqrt("mean_variance").alias("deviation"))
 
 
 def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], least_good: float = 0.5, deviations: float = 1.64) -> DataFrame:

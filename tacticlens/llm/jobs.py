@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacticlens.llm.byte_bpe import decode_documents, encode_documents
-from tacticlens.llm.host_reputation import judge_pages
+from tacticlens.llm.host_reputation import judge_pages, readable
 from tacticlens.llm.mixing import mix_to_weights
 from tacticlens.llm.near_dedup import near_duplicates
 from tacticlens.llm.packing import pack_documents
@@ -81,13 +81,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page by rules and its host's reputation.
-
-    The labels' ids name pages here; a page counts as good if its label says so and is not toxic.
-    """
-    outcomes = _table(spark, folder, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-    return judge_pages(_table(spark, folder, "pages"), outcomes, URL_RULES)
+    """Allow or block each page by rules, and by how readable its host's pages are where no rule fits."""
+    pages = _table(spark, folder, "pages")
+    return judge_pages(pages, pages.select("page_id", readable("html").alias("good")), URL_RULES)
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
