@@ -19,19 +19,23 @@ from tacticlens.llm.staging import staged
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are long enough and do not repeat themselves."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return quality_verdicts(rows, carried=("row",)).where("kept").select("row.*")
+    names = {c: f"doc_{i}" for i, c in enumerate(docs.columns)}  # apart from the verdicts' own columns
+    judged = quality_verdicts(docs.withColumnsRenamed(names), tuple(names.values()), text=names["text"])
+    return judged.where("kept").select(*(F.col(n).alias(c) for c, n in names.items()))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    dropped = staged(near_duplicates(docs).where("not kept").select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates; rows that share an id are one document."""
+    found = staged(near_duplicates(docs).where("doc_id is not null").select("doc_id", "kept"), "duplicates")
+    kept = docs.join(found.where("not kept"), "doc_id", "left_anti")
+    repeated = staged(found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(single).select(docs.columns)
 
 
-def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str, key: str = EXAMPLE_KEY) -> DataFrame:
     """The same documents with pseudonyms in place of personal data."""
-    return pseudonymize(docs, EXAMPLE_KEY)
+    return pseudonymize(docs, key)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,9 +58,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Take the documents table in ``folder`` through all stages."""
+def run(spark: SparkSession, folder: str, key: str = EXAMPLE_KEY) -> DataFrame:
+    """Take the documents table in ``folder`` through all stages.
+
+    ``key`` makes the pseudonyms.  Pass a secret one: whoever knows the key can
+    link pseudonyms to the data behind them.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        docs = staged(stage(spark, docs, folder), name.replace(" ", "-"))
+        options = {"key": key} if stage is hide_personal_data else {}
+        docs = staged(stage(spark, docs, folder, **options), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, folder)
