@@ -12,3 +12,19 @@ def test_stages_keep_columns_and_survive_odd_rows(spark, scratch):
             docs = spark.read.parquet(path)
             assert docs.count() <= 17 * 4
         assert corpus_pipeline.pack(spark, docs, scratch).count() >= (not empty)
+
+
+def test_one_row_stays_of_repeated_ones(spark, scratch):
+    docs = odd_documents(spark)
+    kept = sorted(r.doc_id or 0 for r in corpus_pipeline.keep_distinct(spark, docs, scratch).collect())
+    assert kept == [0, 1, 5, 6, 7, 8, 9, 10, 11, 12, 13]
+    twice = docs.where("doc_id = 14")
+    assert twice.count() == 2 and corpus_pipeline.keep_distinct(spark, twice, scratch).count() == 1
+
+
+def test_the_key_makes_the_pseudonyms(spark, scratch):
+    text = "card 4111111111111111 " + " ".join(f"word{i}" for i in range(40))  # made-up number
+    spark.createDataFrame([(1, text, "en", "src1", len(text))], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        f"{scratch}/documents.parquet")
+    first, again, other = (sorted(bytes(r.ids) for r in corpus_pipeline.run(spark, scratch, key).collect()) for key in ("a", "a", "b"))
+    assert first == again != other
