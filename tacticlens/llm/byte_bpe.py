@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -16,7 +17,9 @@ from tacticlens.llm.words import Texts, slices
 #: What the splitting pattern takes as a whole, although no token may hold it.
 CONTRACTIONS = ["'s", "'t", "'re", "'ve", "'m", "'ll", "'d"]
 #: Fragments whose tokens a task remembers before it starts anew, and the longest one it keeps.
-REMEMBERED, LONGEST = 500_000, 64
+REMEMBERED, LONGEST = 200_000, 64
+# Tasks already use all cores; threads of the library would only cost memory.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 _BYTES = np.arange(256)
 _ASCII = _BYTES < 0x80
@@ -63,7 +66,7 @@ class FragmentEncoder:
         self.joined = np.zeros((256, 256), bool)
         for whole in (*tokens, *(c.encode() for c in CONTRACTIONS)):
             self.joined[list(whole[:-1]), list(whole[1:])] = True
-        self.known: dict[int, np.ndarray] = {}
+        self.known: dict[int, bytes] = {}
 
     def cuts(self, texts: Texts) -> np.ndarray:
         """Where fragments start: at each text, and between two bytes that no token holds."""
@@ -77,9 +80,13 @@ class FragmentEncoder:
         start[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
         return np.flatnonzero(start)
 
-    def _encoded(self, fragments: list[bytes]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast([f.decode() for f in fragments], add_special_tokens=False)
-        return [np.array(f.ids, np.uint32) for f in found]
+    def _encoded(self, fragments: list[bytes]) -> list[bytes]:
+        """Each fragment's ids as 32-bit integers."""
+        found = []
+        for start in range(0, len(fragments), 1000):
+            encodings = self.tokenizer.encode_batch_fast([f.decode() for f in fragments[start:start + 1000]], add_special_tokens=False)
+            found += [array("I", e.ids).tobytes() for e in encodings]
+        return found
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, and where each text's ids start."""
@@ -96,15 +103,15 @@ class FragmentEncoder:
             ids[i] = found
             if ends[places[i]] - starts[places[i]] <= LONGEST:
                 self.known[int(codes[i])] = found
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        all_ids = _gather(np.concatenate(ids), (np.cumsum(lengths) - lengths)[which], lengths[which])
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        all_ids = _gather(np.frombuffer(b"".join(ids), np.uint32), (np.cumsum(lengths) - lengths)[which], lengths[which])
         before = np.concatenate([[0], np.cumsum(lengths[which])])
         bounds = before[np.searchsorted(starts, texts.offsets)]
         # Fragments are told apart by 64-bit hashes; if two ever share one, the bytes show it.
         spelled = _gather(self.token_bytes, self.token_starts[all_ids], self.token_lengths[all_ids])
         if not np.array_equal(spelled, texts.data):
             parts = self._encoded([texts.data[a:b].tobytes() for a, b in zip(texts.offsets[:-1], texts.offsets[1:])])
-            return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+            return np.frombuffer(b"".join(parts), np.uint32), np.concatenate([[0], np.cumsum([len(p) // 4 for p in parts])])
         return all_ids, bounds
 
     def decode(self, ids: np.ndarray) -> str:
@@ -119,13 +126,14 @@ def fragment_encoder(path: str) -> FragmentEncoder:
     return FragmentEncoder(path)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str | None = None, decoded: bool = False) -> DataFrame:
     """Every whole text as token ids: doc_id, n_tokens, and ids as little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is the JSON file of a byte-level BPE (see ``default_tokenizer``).  The ids are those that the tokenizers library gives for the
     whole text without adding special tokens; a special token's own string in a
     text gets that token's id.  Null and empty texts have no ids.  Repeated
     rows are encoded each, a null doc_id stays null, other columns are ignored.
+    ``decoded`` adds the text that the ids spell, as ``decode_documents`` does.
     """
     path = tokenizer or default_tokenizer()
 
@@ -135,12 +143,15 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
             for start, end, texts in slices(batch.column(1)):
                 ids, bounds = encoder.encode(texts)
                 ids = ids.astype("<u4")
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, end - start), pa.array(np.diff(bounds), pa.int64()),
-                     pa.array([ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
-                    ["doc_id", "n_tokens", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
+                parts = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+                columns = [batch.column(0).slice(start, end - start), pa.array(np.diff(bounds), pa.int64()),
+                           pa.array([p.tobytes() for p in parts], pa.binary())]
+                if decoded:
+                    columns.append(pa.array([encoder.decode(p) for p in parts], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    names = ["doc_id", "n_tokens", "ids", *["text"] * decoded]
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary" + ", text string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:

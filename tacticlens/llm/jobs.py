@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tacticlens.llm.byte_bpe import decode_documents, encode_documents
+from tacticlens.llm.byte_bpe import encode_documents
 from tacticlens.llm.host_reputation import judge_pages, readable
 from tacticlens.llm.mixing import mix_to_weights
 from tacticlens.llm.near_dedup import near_duplicates
@@ -93,5 +93,5 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every text's token ids, and of the text that these ids spell."""
-    decoded = decode_documents(encode_documents(_table(spark, folder, "documents")))
-    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    encoded = encode_documents(_table(spark, folder, "documents"), decoded=True)
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -26,6 +26,8 @@ def test_decoding_gives_the_texts_back(spark):
     docs = odd_documents(spark)
     back = decode_documents(encode_documents(docs))
     assert sorted((r.doc_id or 0, r.text) for r in back.collect()) == sorted((r.doc_id or 0, r.text or "") for r in docs.collect())
+    at_once = encode_documents(docs, decoded=True)
+    assert sorted((r.doc_id or 0, r.text) for r in at_once.collect()) == sorted((r.doc_id or 0, r.text) for r in back.collect())
     assert encode_documents(odd_documents(spark, empty=True)).count() == 0
 
 
