@@ -20,7 +20,7 @@ ACCOUNT = r"(?<![0-9A-Za-z])[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3}
 _HEX = "[0-9A-Fa-f]{1,4}"
 LONG_ADDRESS = (f"(?<![0-9A-Za-z])(?<![0-9A-Fa-f]:)(?:(?:{_HEX}:){{7}}{_HEX}|(?=[0-9A-Fa-f:]*\\d){_HEX}(?::{_HEX}){{0,6}}::"
                 f"(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![0-9A-Za-z:])")
-ANY = f"{ACCESS_KEY}|{PASSWORD}|{EMAIL}|{KEY}|{ACCOUNT}|{LONG_ADDRESS}|(?=[0-9(+])(?:{DATE}|{ADDRESS}|{CARD}|{SOCIAL}|{PHONE})"
+ANY = rf"{ACCESS_KEY}|{PASSWORD}|{EMAIL}|{KEY}|(?=[A-Z]{{2}}\d){ACCOUNT}|(?={_HEX}:){LONG_ADDRESS}|(?=[0-9(+])(?:{DATE}|{ADDRESS}|{CARD}|{SOCIAL}|{PHONE})"
 
 #: Country calling codes: 1 and 7 stand alone, these have two digits, all others three.
 TWO_DIGIT_CODES = ["20", "27", "30", "31", "32", "33", "34", "36", "39", "40", "41", "43", "44", "45", "46", "47", "48", "49", "51", "52", "53",
