@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # class instead of a lazy ".*?" also crosses line breaks inside a tag.
 TTP_TECHNIQUE_PATTERN = r"MITRE_([^_]*)_"
 
+# The same match, with the three digits of a sub-technique that may follow it.
+TTP_SUBTECHNIQUE_PATTERN = r"MITRE_[^_]*_(?:([0-9]{3})_)?"
+
 # The first "t" or "T" followed by four ASCII digits, anywhere in a tag.
 TAG_TECHNIQUE_PATTERN = r"([tT][0-9]{4})"
 TAG_TECHNIQUE_PATTERN_STRICT = r"\b([tT][0-9]{4})\b"
@@ -34,6 +37,18 @@ def technique_from_ttp(tag) -> Column:
     return F.nullif(extracted, F.lit(""))
 
 
+def techniques_named_by_ttp(tag) -> Column:
+    """The technique a TTP tag names and, if that is a sub-technique, its parent.
+
+    Both ``MITRE_T1059_001_PS`` and ``MITRE_T1059.001_PS`` give ``T1059.001`` and
+    ``T1059``.  A tag that names nothing gives a list with a null.
+    """
+    technique = technique_from_ttp(tag)
+    number = F.regexp_extract(_col(tag), TTP_SUBTECHNIQUE_PATTERN, 1)
+    named = F.when((number != "") & ~technique.contains("."), F.concat(technique, F.lit("."), number)).otherwise(technique)
+    return F.array_distinct(F.array(named, F.substring_index(named, ".", 1)))
+
+
 def technique_from_tag(tag, strict: bool = False) -> Column:
     """Technique id a report tag names, upper-cased, else null.
 

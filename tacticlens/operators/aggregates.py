@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tacticlens.functions.extract import alert_action_label, join_list
+from tacticlens.functions.extract import alert_action_label, join_list, techniques_named_by_ttp
 from tacticlens.functions.ordering import newest_first_key, ordered_list
+from tacticlens.operators.filters import drop_revoked
 
 ALERT_LIST_SEP = ",\n\n"
 DEVICE_LIST_SEP = ", "
@@ -68,6 +69,17 @@ def tactic_radar_series(tactic_counts: DataFrame) -> DataFrame:
     )
 
 
+def alerts_by_named_technique(ttps: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``(technique_id, alerts)``: distinct alerts whose tags name each live technique or sub-technique.
+
+    A sub-technique also counts for its parent.  Catalog rows that don't say
+    whether they are sub-techniques are left out.
+    """
+    live = drop_revoked(catalog).where("x_mitre_is_subtechnique is not null").select("technique_id").distinct()
+    named = ttps.select("id", F.explode(techniques_named_by_ttp("threat_indicators_ttps")).alias("technique_id"))
+    return named.join(live, "technique_id").groupBy("technique_id").agg(F.count_distinct("id").alias("alerts"))
+
+
 def max_technique_score(enriched: DataFrame) -> DataFrame:
     """One row: the largest technique score, null with no rows."""
     return technique_scores(enriched).agg(F.max("count").alias("max_count"))

@@ -34,6 +34,7 @@ LAYER_NAMES = {
     "score": "ATT&CK analytics: technique scores",
     "sensor_action": "ATT&CK analytics: alerts and sensor actions",
     "alert_count": "ATT&CK analytics: alerts per technique",
+    "subtechniques": "ATT&CK analytics: techniques and sub-techniques",
     "watchlist": "ATT&CK watchlist: techniques named by reports",
 }
 WATCHLIST_DESCRIPTION = "Watchlist reports"
@@ -115,6 +116,17 @@ def alert_count_layer(enriched: DataFrame, name: str | None = None, description:
                      max_of="row_count", scale_gradient=scale_gradient)
 
 
+def subtechnique_layer(ttps: DataFrame, catalog: DataFrame, name: str | None = None,
+                       description: str = DEFAULT_DESCRIPTION) -> DataFrame:
+    """Techniques and sub-techniques scored by the distinct alerts whose tags name them.
+
+    ``ttps`` are TTP rows of alerts.  A sub-technique's alerts count for its parent too.
+    """
+    entry = layer_entry("technique_id", F.col("alerts"), metadata=empty_metadata(), show_subtechniques=True)
+    return _document(A.alerts_by_named_technique(ttps, catalog), "subtechniques", entry, [F.col("technique_id")], name,
+                     description, max_of="alerts")
+
+
 def watchlist_layer(report_techniques: DataFrame, name: str | None = None,
                     description: str = WATCHLIST_DESCRIPTION) -> DataFrame:
     """Score 1 for each technique id the referenced reports' tags name."""

@@ -9,8 +9,9 @@ from tacticlens.functions.layers import DEFAULT_DESCRIPTION
 from tacticlens.operators import joins as J
 from tacticlens.operators import layers as L
 from tacticlens.operators.enrichment import enrich_alerts
-from tacticlens.operators.filters import project_layer_columns, sort_columns
+from tacticlens.operators.filters import filter_alert_type, project_layer_columns, sort_columns
 from tacticlens.operators.runs import analytics_outputs_of, watchlist_outputs
+from tacticlens.operators.unnest import explode_ttps, flatten_indicators
 from tacticlens.operators.watchlist import report_tag_techniques
 from tacticlens.plans.common import DEFAULT_AS_OF, DEFAULT_PROJECT, current_alerts, current_reports, \
     enriched_alerts, work_folder
@@ -50,6 +51,12 @@ def deduped_alert_count_layer(spark: SparkSession, folder: str) -> DataFrame:
     return L.alert_count_layer(enriched_alerts(spark, folder), dedupe=True)
 
 
+def subtechnique_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Layer scoring techniques and sub-techniques by the analytics alerts that name them."""
+    alerts = filter_alert_type(current_alerts(spark, folder))
+    return L.subtechnique_layer(explode_ttps(flatten_indicators(alerts)), read_techniques(spark, folder))
+
+
 def watchlist_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Score-1 layer of technique ids named by the referenced reports' tags."""
     return L.watchlist_layer(report_tag_techniques(current_alerts(spark, folder), current_reports(spark, folder)))

@@ -13,6 +13,7 @@ from tacticlens.plans import reference_sql as R
 from tacticlens.operators.coverage import technique_coverage as coverage
 from tacticlens.operators.enrichment import enrich_alerts
 from tacticlens.operators.filters import filter_lookback, lookback_start
+from tacticlens.operators.report_history import reports_at_alert_time
 from tacticlens.plans.common import DEFAULT_AS_OF, current_alerts, current_reports, work_folder
 from tacticlens.sources import reports as S
 from tacticlens.tables import read_report_docs, read_techniques
@@ -217,3 +218,22 @@ TECHNIQUE_COVERAGE_SQL = R.with_steps(
     FROM (SELECT DISTINCT technique_id, technique FROM technique_rows) c
 )
 SELECT *, CASE WHEN analytics_alerts + watchlist_alerts > 0 THEN 'seen' WHEN reports > 0 THEN 'watched' ELSE 'gap' END AS status FROM counted"""
+
+
+def report_at_alert_time(spark: SparkSession, folder: str) -> DataFrame:
+    """What each alert's report said when the alert was created, so that later edits don't rewrite past findings."""
+    return reports_at_alert_time(current_alerts(spark, folder), S.report_answers(read_report_docs(spark, folder)))
+
+
+REPORT_AT_ALERT_TIME_SQL = R.with_steps(R.CURRENT_ALERTS, R.VALID_REPORT_DOCS) + f""", answers AS (
+    SELECT report_id, fetched_at, body, report_title, list_sort(list_distinct(list_filter(
+        list_transform(coalesce(report_tags, []), lambda tag: {_TAG_ID_SQL.format('tag')}), lambda t: t IS NOT NULL))) AS techniques
+    FROM report_fields
+), newest AS (
+    SELECT report_id, techniques FROM answers QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY fetched_at DESC, body DESC) = 1
+)
+SELECT a.id, a.report_id, r.fetched_at, r.report_title, r.techniques AS techniques_then, n.techniques AS techniques_now
+FROM current_alerts a LEFT JOIN answers r ON r.report_id = a.report_id AND r.fetched_at <= a.create_time
+LEFT JOIN newest n ON n.report_id = a.report_id
+WHERE a.report_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY r.fetched_at DESC NULLS LAST, r.body DESC) = 1"""

@@ -10,7 +10,9 @@ from tacticlens.operators import aggregates as A
 from tacticlens.operators import filters as FL
 from tacticlens.plans import reference_sql as R
 from tacticlens.operators.incidents import device_incidents as incidents
-from tacticlens.plans.common import DEFAULT_AS_OF, current_alerts, enriched_alerts
+from tacticlens.operators.sequences import technique_sequences as sequences
+from tacticlens.operators.sequences import technique_times
+from tacticlens.plans.common import DEFAULT_AS_OF, current_alerts, enriched_alerts, shared_folder
 
 E = R.ENRICHED_STEPS
 
@@ -255,3 +257,26 @@ DEVICE_INCIDENTS_SQL = R.with_steps(R.CURRENT_ALERTS, R.INDICATOR_ROWS, R.TTP_RO
 )
 SELECT device_id, min(t) AS started, max(t) AS ended, count(*) AS alerts, max(severity) AS max_severity, coalesce(any_value(tactics), []) AS tactics
 FROM placed LEFT JOIN tactic_lists USING (device_id, incident) GROUP BY device_id, incident"""
+
+
+def technique_sequences(spark: SparkSession, folder: str, window: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Which technique follows which on the same device within ``window``, and on how many devices.
+
+    The times of each device's techniques are stored once with ``checkpoint()``,
+    as both sides of the pairs and the totals read them.
+    """
+    shared_folder(spark)
+    return sequences(technique_times(enriched_alerts(spark, folder), window).checkpoint(), window)
+
+
+TECHNIQUE_SEQUENCES_SQL = E + """, seen AS (
+    SELECT DISTINCT device_id, technique_id, coalesce(first_event_time, create_time) AS t FROM enriched WHERE device_id IS NOT NULL
+), reach AS (
+    SELECT technique_id, count(DISTINCT device_id) AS technique_devices FROM seen GROUP BY technique_id
+), moves AS (
+    SELECT a.technique_id, b.technique_id AS next_technique_id, count(DISTINCT a.device_id) AS devices
+    FROM seen a JOIN seen b ON a.device_id = b.device_id AND a.technique_id <> b.technique_id AND b.t > a.t AND b.t <= a.t + INTERVAL 24 HOURS
+    GROUP BY ALL
+)
+SELECT technique_id, next_technique_id, devices, technique_devices, devices / technique_devices AS share
+FROM moves JOIN reach USING (technique_id)"""

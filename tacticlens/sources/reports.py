@@ -63,6 +63,12 @@ def flatten_report_fields(report_docs: DataFrame) -> DataFrame:
     return valid.select("requested_id", "report_id", *_report_fields(), "fetched_at")
 
 
+def report_answers(report_docs: DataFrame) -> DataFrame:
+    """Every valid answer as in ``flatten_report_fields``, with its body."""
+    valid = classify_report_docs(report_docs).where(F.col("reason").isNull())
+    return valid.select("report_id", *_report_fields(), "fetched_at", "body")
+
+
 def parse_report_docs(report_docs: DataFrame) -> DataFrame:
     """One current report per body id: the valid answer fetched last.
 
