@@ -40,7 +40,8 @@ def readable(html: str, min_words: int = 50, max_repeated: float = 0.3) -> Colum
     words = F.filter(F.split(F.array_join(parts, " "), r"\s+"), lambda w: w != "")
 
     def judged(words: Column) -> Column:
-        runs = F.arrays_zip(words, F.slice(words, F.lit(2), F.size(words)), F.slice(words, F.lit(3), F.size(words)))
+        # As texts, runs are told apart by hashing; lists of structs would be compared pair by pair.
+        runs = F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1), F.get(words, i + 2)))
         return (F.size(words) >= min_words) & (F.size(F.array_distinct(runs)) >= (1 - max_repeated) * F.size(runs))
 
     # The words are bound once, not worked out anew for each use.
