@@ -21,50 +21,59 @@ from tacticlens.sources.reports import invalid_report_docs
 from tacticlens.tables import read_report_docs, read_techniques
 
 
-def basic_layer(spark: SparkSession, folder: str) -> DataFrame:
+def basic_layer(spark: SparkSession, folder: str, name: str | None = None,
+                description: str = DEFAULT_DESCRIPTION) -> DataFrame:
     """Score-1 layer of every observed tactic and technique pair."""
-    return L.basic_layer(enriched_alerts(spark, folder))
+    return L.basic_layer(enriched_alerts(spark, folder), name, description)
 
 
-def devices_layer(spark: SparkSession, folder: str) -> DataFrame:
+def devices_layer(spark: SparkSession, folder: str, name: str | None = None,
+                  description: str = DEFAULT_DESCRIPTION) -> DataFrame:
     """Score-1 layer annotated with affected devices."""
-    return L.devices_layer(enriched_alerts(spark, folder))
+    return L.devices_layer(enriched_alerts(spark, folder), name, description)
 
 
-def score_layer(spark: SparkSession, folder: str) -> DataFrame:
+def score_layer(spark: SparkSession, folder: str, name: str | None = None,
+                description: str = DEFAULT_DESCRIPTION) -> DataFrame:
     """Layer scoring techniques by enriched rows."""
-    return L.score_layer(enriched_alerts(spark, folder))
+    return L.score_layer(enriched_alerts(spark, folder), name, description)
 
 
-def sensor_action_layer(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_action_layer(spark: SparkSession, folder: str, name: str | None = None,
+                        description: str = DEFAULT_DESCRIPTION) -> DataFrame:
     """Layer scoring techniques by distinct alerts, with alert and action labels."""
-    return L.sensor_action_layer(enriched_alerts(spark, folder))
+    return L.sensor_action_layer(enriched_alerts(spark, folder), name, description)
 
 
-def alert_count_layer(spark: SparkSession, folder: str) -> DataFrame:
+def alert_count_layer(spark: SparkSession, folder: str, name: str | None = None,
+                      description: str = DEFAULT_DESCRIPTION) -> DataFrame:
     """Layer scoring techniques by enriched rows, with every row's alert id."""
-    return L.alert_count_layer(enriched_alerts(spark, folder))
+    return L.alert_count_layer(enriched_alerts(spark, folder), name, description)
 
 
-def deduped_alert_count_layer(spark: SparkSession, folder: str) -> DataFrame:
+def deduped_alert_count_layer(spark: SparkSession, folder: str, name: str | None = None,
+                              description: str = DEFAULT_DESCRIPTION) -> DataFrame:
     """The alert-count layer listing and counting each alert once per technique."""
-    return L.alert_count_layer(enriched_alerts(spark, folder), dedupe=True)
+    return L.alert_count_layer(enriched_alerts(spark, folder), name, description, dedupe=True)
 
 
-def subtechnique_layer(spark: SparkSession, folder: str) -> DataFrame:
+def subtechnique_layer(spark: SparkSession, folder: str, name: str | None = None,
+                       description: str = DEFAULT_DESCRIPTION) -> DataFrame:
     """Layer scoring techniques and sub-techniques by the analytics alerts that name them."""
     alerts = filter_alert_type(current_alerts(spark, folder))
-    return L.subtechnique_layer(explode_ttps(flatten_indicators(alerts)), read_techniques(spark, folder))
+    return L.subtechnique_layer(explode_ttps(flatten_indicators(alerts)), read_techniques(spark, folder), name, description)
 
 
-def watchlist_layer(spark: SparkSession, folder: str) -> DataFrame:
+def watchlist_layer(spark: SparkSession, folder: str, name: str | None = None,
+                    description: str = L.WATCHLIST_DESCRIPTION) -> DataFrame:
     """Score-1 layer of technique ids named by the referenced reports' tags."""
-    return L.watchlist_layer(report_tag_techniques(current_alerts(spark, folder), current_reports(spark, folder)))
+    return L.watchlist_layer(report_tag_techniques(current_alerts(spark, folder), current_reports(spark, folder)), name, description)
 
 
-def org_score_layers(spark: SparkSession, folder: str) -> DataFrame:
+def org_score_layers(spark: SparkSession, folder: str, name: str | None = None,
+                     description: str = DEFAULT_DESCRIPTION) -> DataFrame:
     """One score layer per tenant."""
-    return L.org_score_layers(enriched_alerts(spark, folder))
+    return L.org_score_layers(enriched_alerts(spark, folder), name, description)
 
 
 def run_analytics(spark: SparkSession, enriched: DataFrame, out: str, project: str, run_ts,

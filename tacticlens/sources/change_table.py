@@ -36,6 +36,16 @@ def write_batch(rows: DataFrame, root: str, batch: int) -> None:
     rows.write.mode("overwrite").parquet(os.path.join(root, "changes", f"batch={batch}"))
 
 
+def compacted_upto(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The number of the last batch (below ``before``) that a finished compaction covers; None if there is none."""
+    finished = _read(spark, os.path.join(root, "finished"))
+    if finished is None:
+        return None
+    if before is not None:
+        finished = finished.where(F.col("upto") < before)
+    return finished.agg(F.max("upto")).first()[0]
+
+
 def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """All stored rows with their batch's number, older versions among them; None if nothing is stored.
 
@@ -46,11 +56,9 @@ def read_batches(spark: SparkSession, root: str, before: int | None = None) -> D
     if rows is None:
         return None
     rows = rows.withColumn("batch", F.col("batch").cast("long"))
-    finished = _read(spark, os.path.join(root, "finished"))
     if before is not None:
         rows = rows.where(F.col("batch") < before)
-        finished = finished and finished.where(F.col("upto") < before)
-    upto = finished.agg(F.max("upto")).first()[0] if finished else None
+    upto = compacted_upto(spark, root, before)
     if upto is None:
         return rows
     compacted = spark.read.parquet(os.path.join(root, "compacted", f"upto={upto}"))

@@ -48,6 +48,14 @@ def test_analytics_report_keeps_each_run_apart(spark, scratch):
     assert series.count() == 2 * expected.count()
 
 
+def test_every_layer_job_takes_a_name_and_a_description(spark, scratch):
+    write_tables(spark, scratch)
+    for job in ("basic_layer", "devices_layer", "score_layer", "sensor_action_layer", "alert_count_layer",
+                "deduped_alert_count_layer", "subtechnique_layer", "watchlist_layer", "org_score_layers"):
+        found = [json.loads(r.value) for r in getattr(layer_jobs, job)(spark, scratch, "Weekly", "Seen this week").collect()]
+        assert found and all((d["name"], d["description"]) == ("Weekly", "Seen this week") for d in found), job
+
+
 def test_report_answers_are_stored_and_set_aside(spark, scratch):
     write_tables(spark, scratch)
     out = os.path.join(scratch, "out")

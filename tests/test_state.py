@@ -11,7 +11,7 @@ from tacticlens.operators.versions import latest_versions
 from tacticlens.schemas import ALERTS, ENRICHED_COLUMNS
 from tacticlens.plans import stream_jobs
 from tacticlens.sources.change_table import compact
-from tacticlens.sources.current_table import merge_alert_versions, read_current_table
+from tacticlens.sources.current_table import compact_current_table, merge_alert_versions, read_current_table
 from tacticlens.streaming.enrich import stream_enrichment
 from tacticlens.streaming.incremental import apply_batch as enrich_batch
 from tacticlens.streaming.incremental import enriched_table, incremental_enrichment
@@ -179,6 +179,18 @@ def test_an_unfinished_compacted_folder_is_not_read(spark, scratch):
     assert rows_of(read_current_table(spark, scratch)) == expected
 
 
+def test_batches_merged_after_a_compaction_count_whatever_their_number(spark, scratch):
+    parts = batches(spark)
+    merge_alert_versions(spark, parts[2], scratch, 7)
+    compact_current_table(spark, scratch)
+    merge_alert_versions(spark, parts[1], scratch, 3)
+    merge_alert_versions(spark, parts[2], scratch, 7)
+    compact_current_table(spark, scratch)
+    merge_alert_versions(spark, parts[0], scratch, 1)
+    merge_alert_versions(spark, parts[3], scratch)
+    assert rows_of(read_current_table(spark, scratch)) == rows_of(latest_versions(all_rows(spark)))
+
+
 @pytest.mark.parametrize("job", ["stream_alert_ingest", "stream_enrich_alerts", "stream_tactic_counts", "incremental_enrichment"])
 def test_jobs_resume_with_files_added_in_between(spark, scratch, job):
     folder = os.path.join(scratch, "tables")
