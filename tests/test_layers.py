@@ -3,7 +3,9 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from tacticlens.functions.layers import layer_document
 from tacticlens.operators import layers as L
 from tacticlens.operators.enrichment import enrich_alerts
 from tacticlens.operators.filters import project_layer_columns
@@ -38,6 +40,13 @@ def test_basic_layer(enriched):
     assert all(list(e) == ENTRY_KEYS and e["metadata"] == "" and e["score"] == 1 for e in d["techniques"])
 
 
+def test_document_takes_finished_entry_texts_as_they_are(spark):
+    texts = ['{"techniqueID":"T1","comment":"a\\n\\"b\\""}', '{"techniqueID":"T2"}']
+    text = spark.range(1).select(layer_document(F.array(*map(F.lit, texts)), "n", "d", "4.2", ["#ffffff"])).first()[0]
+    assert f'"techniques":[{",".join(texts)}],' in text
+    assert json.loads(text)["techniques"] == [json.loads(t) for t in texts]
+
+
 def test_null_tactic_entry_has_no_tactic_key_and_comes_first(spark):
     catalog = golden.catalog(spark).where("technique_id = 'T1098'").selectExpr(
         "technique_id", "technique", "matrix", "cast(array() as array<string>) as tactic",
