@@ -127,3 +127,4 @@ def test_pages_are_plain_export_files(spark, scratch):
     files = [os.path.join(d, f) for d, _, fs in os.walk(f"{scratch}/pages") for f in fs if f.startswith("part-")]
     documents = [json.load(open(f, encoding="utf-8")) for f in files]
     assert all(0 < len(d["results"]) <= 3 and d["start"] % 3 == 0 for d in documents) and len(files) > 2
+    assert all(open(f, encoding="utf-8").read().count("\n") <= 1 for f in files)  # all alerts there are: no indentation
