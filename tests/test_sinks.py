@@ -72,6 +72,15 @@ def test_every_csv_file_has_a_header_and_an_empty_table_too(spark, scratch):
         assert CSV.read_csv(spark, path, df.schema).count() == rows.count()
 
 
+def test_a_task_with_many_rows_writes_several_csv_files(spark, scratch):
+    df = spark.range(25).selectExpr("id", "concat('two\\nlines ', id) AS text").coalesce(1)
+    CSV.write_csv(df, path := os.path.join(scratch, "csv"), rows_per_file=10)
+    texts = [open(os.path.join(path, f)).read() for f in os.listdir(path) if f.startswith("part-")]
+    assert sorted(t.count("two") for t in texts) == [5, 10, 10]
+    assert all(t.startswith("id,text\n") and t.count("id,text") == 1 for t in texts)
+    assert collected(CSV.read_csv(spark, path, df.schema)) == collected(df)
+
+
 def test_watchlist_csv_lists_as_json(spark, scratch):
     df = awkward_alerts(spark).withColumn("report_tags", F.array(F.lit("a\"b"), F.lit(None).cast("string")))
     path = os.path.join(scratch, "wcsv")
