@@ -1,11 +1,13 @@
 """Layer documents: key order, entry order, optional keys, empty inputs."""
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tacticlens.functions.layers import layer_document
+from tacticlens.operators import aggregates as A
 from tacticlens.operators import layers as L
 from tacticlens.operators.enrichment import enrich_alerts
 from tacticlens.operators.filters import project_layer_columns
@@ -78,6 +80,22 @@ def test_devices_and_alert_layers(enriched):
     assert deduped["maxValue"] == 3 and deduped["techniques"][1]["score"] == 2
 
 
+@pytest.fixture(scope="module")
+def odd_rows(spark):
+    # Made-up names with quotes, line breaks and blanks, over several hours.
+    names = ['a"b', "", None, "c\\d", "é\n", " e "]
+    return spark.createDataFrame(
+        [("T1", "t", f"id{i % 9}\t\"", names[i % 6], [None, "DENY"][i % 2], datetime(2026, 1, 1, i % 5) if i % 7 else None)
+         for i in range(60)], "technique_id string, tactic string, id string, device_name string, sensor_action string, first_event_time timestamp")
+
+
+def test_action_and_device_lists_are_joined_as_text_hour_by_hour(odd_rows):
+    for layer, lists, text in ((L.sensor_action_layer(odd_rows), A.alert_actions_by_technique(odd_rows), "alerts_text"),
+                               (L.devices_layer(odd_rows), A.devices_by_technique(odd_rows), "devices_text")):
+        assert doc(layer)["techniques"][0]["metadata"][0]["value"] == lists.first()[text]
+        assert "flatten" not in layer._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_empty_input_gives_empty_layers_without_max(spark, enriched):
     empty = enriched.limit(0)
     for layer in L.analytics_layers(empty).collect():
