@@ -96,6 +96,14 @@ def test_action_and_device_lists_are_joined_as_text_hour_by_hour(odd_rows):
         assert "flatten" not in layer._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize("dedupe", [False, True])
+def test_alert_id_lists_are_joined_as_text_hour_by_hour(odd_rows, dedupe):
+    layer, row = L.alert_count_layer(odd_rows, dedupe=dedupe), A.alert_ids_by_technique(odd_rows, dedupe=dedupe).first()
+    entry = doc(layer)["techniques"][0]
+    assert (entry["metadata"][0]["value"], entry["score"]) == (row.alerts_text, row.score)
+    assert "flatten" not in layer._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_empty_input_gives_empty_layers_without_max(spark, enriched):
     empty = enriched.limit(0)
     for layer in L.analytics_layers(empty).collect():
