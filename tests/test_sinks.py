@@ -11,7 +11,7 @@ from tacticlens.schemas import ALERTS, CATALOG
 from tacticlens.sources import csv as CSV
 from tacticlens.sources.catalog import read_technique_catalog
 from tacticlens.sources.exports import read_alert_exports, read_export_folders, write_alert_export
-from tacticlens.sources.layers import read_layers, write_layers
+from tacticlens.sources.layers import read_layers, write_layer, write_layers
 from tests import golden
 
 # Made-up awkward values for the round trips.
@@ -172,6 +172,23 @@ def test_catalog_snapshot_reader(spark, scratch):
     assert read_technique_catalog(spark, path).schema == CATALOG
 
 
+def test_long_layer_files_are_read_in_pieces_and_put_together(spark, scratch):
+    run_ts = datetime(2026, 9, 1, tzinfo=timezone.utc)
+    entries = [{"techniqueID": f"T{i}", "comment": "é,{" * (i % 7)} for i in range(300)]
+    texts = {"compact": json.dumps({"techniques": entries}, separators=(",", ":"), ensure_ascii=False),
+             "indented": json.dumps({"techniques": entries}, indent=2), "none": '{"techniques":[]}'}
+    for layer, text in texts.items():
+        write_layer(spark.createDataFrame([(text,)], "value string"), scratch, "a/b=c 100%", run_ts, layer)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "777")
+    try:
+        rows = read_layers(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 3 and {r.layer: r.value for r in rows} == texts
+    assert {(r.project, r.run) for r in rows} == {("a/b=c 100%", "20260901-000000")}
+
+
 def test_layer_files(spark, scratch):
     layers = spark.createDataFrame([("basic", '{"name":"Gaiév","techniques":[]}'), ("score", '{"a":1}')],
                                    "layer string, value string")
