@@ -7,6 +7,7 @@ from tacticlens.operators import aggregates as A
 from tacticlens.operators import topk
 from tacticlens.operators.enrichment import enrich_alerts
 from tacticlens.operators.filters import filter_min_severity, filter_technique, sort_columns
+from tacticlens.operators.layers import ANALYTICS_LAYERS
 from tacticlens.operators.runs import COUNT_SERIES, analytics_outputs, watchlist_outputs
 from tacticlens.operators.search import search_alerts
 from tacticlens.operators.watchlist import report_activity
@@ -36,6 +37,20 @@ def test_watchlist_report_writes_all_its_outputs(spark, scratch):
     assert (layer.project, layer.layer, json.loads(layer.value)["name"]) == ("acme", "watchlist", "Weekly")
 
 
+def test_analytics_report_writes_one_document_at_a_time(spark, scratch, monkeypatch):
+    write_tables(spark, scratch)
+    written, write = [], layer_jobs.write_layer
+
+    def record(document, path, project, run_ts, layer):
+        written.append((layer, document.count()))
+        write(document, path, project, run_ts, layer)
+
+    monkeypatch.setattr(layer_jobs, "write_layer", record)
+    layers = layer_jobs.analytics_report(spark, scratch, "acme", golden.day(1), out=os.path.join(scratch, "out"))
+    assert written == [(layer, 1) for layer in ANALYTICS_LAYERS]
+    assert sorted(r.layer for r in layers.collect()) == sorted(ANALYTICS_LAYERS)
+
+
 def test_analytics_report_keeps_each_run_apart(spark, scratch):
     write_tables(spark, scratch)
     out = os.path.join(scratch, "out")
