@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacticlens.llm.id_bitmaps import with_possible
 from tacticlens.llm.jobs import EXAMPLE_KEY, mixed
 from tacticlens.llm.near_dedup import near_duplicates
 from tacticlens.llm.packing import pack_documents
@@ -25,12 +26,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates; rows that share an id are one document."""
+    """One document of each group of near duplicates; rows that share an id are one document.
+
+    Only documents whose id may be dropped or repeated are shuffled.
+    """
     found = staged(near_duplicates(docs).where("doc_id is not null").select("doc_id", "kept"), "duplicates")
-    kept = docs.join(found.where("not kept"), "doc_id", "left_anti")
+    dropped = found.where("not kept").select("doc_id")
     repeated = staged(found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    marked = with_possible(docs, dropped.unionByName(repeated), "doc_id", "_possible")
+    kept = marked.where("_possible").join(dropped, "doc_id", "left_anti")
     single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(single).select(docs.columns)
+    return (marked.where("not _possible").unionByName(kept.join(repeated, "doc_id", "left_anti")).unionByName(single)
+            .select(docs.columns))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str, key: str = EXAMPLE_KEY) -> DataFrame:

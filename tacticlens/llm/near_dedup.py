@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacticlens.llm.components import components
+from tacticlens.llm.id_bitmaps import with_possible
 from tacticlens.llm.set_sketches import likely_jaccard, registers
 from tacticlens.llm.staging import staged
 from tacticlens.llm.words import mix, shingles, slices
@@ -203,9 +204,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = staged(bands.groupBy("bucket").agg(F.min(F.struct("doc_id", "print_a")).alias("centre"), F.count("*").alias("members"))
                     .where("members > 1"), "groups")
     members = staged(_with_bucket_facts(bands, groups, "members"), "buckets")
-    involved = members.select("doc_id").distinct()
+    involved = staged(members.select("doc_id").distinct(), "involved")
+    texts = with_possible(docs.select("doc_id", "text"), involved, "doc_id", "possible").where("possible")
     profiles = staged(
-        shingle_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), words)
+        shingle_sets(texts.join(involved, "doc_id", "left_semi"), words)
         .dropDuplicates(["doc_id", "print_a"]).join(classes.select("doc_id", "print_a", "registers"), ["doc_id", "print_a"]), "profiles")
 
     node = F.struct("doc_id", "print_a")

@@ -28,3 +28,16 @@ def test_the_key_makes_the_pseudonyms(spark, scratch):
         f"{scratch}/documents.parquet")
     first, again, other = (sorted(bytes(r.ids) for r in corpus_pipeline.run(spark, scratch, key).collect()) for key in ("a", "a", "b"))
     assert first == again != other
+
+
+def test_documents_without_duplicates_are_not_shuffled(spark, scratch):
+    text = lambda i: " ".join(f"w{i}x{k}" for k in range(20))
+    ids = [7, 3, 90, 12, 55, 1, 48, 20]
+    docs = spark.createDataFrame([(i, text(i)) for i in ids] + [(100, text(7))], "doc_id long, text string").coalesce(1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = [r.doc_id for r in corpus_pipeline.keep_distinct(spark, docs, scratch).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert kept == ids  # a shuffle would have put them in another order
