@@ -6,6 +6,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,9 @@ from tacticlens.llm.words import Texts, slices
 #: What the splitting pattern takes as a whole, although no token may hold it.
 CONTRACTIONS = ["'s", "'t", "'re", "'ve", "'m", "'ll", "'d"]
 #: Fragments whose tokens a task remembers before it starts anew, and the longest one it keeps.
-REMEMBERED, LONGEST = 200_000, 64
+REMEMBERED, LONGEST = 1_000_000, 64
+#: Fragments that are encoded as one text.
+TOGETHER = 100
 # Tasks already use all cores; threads of the library would only cost memory.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -66,7 +69,13 @@ class FragmentEncoder:
         self.joined = np.zeros((256, 256), bool)
         for whole in (*tokens, *(c.encode() for c in CONTRACTIONS)):
             self.joined[list(whole[:-1]), list(whole[1:])] = True
-        self.known: dict[int, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no fragment known: their hashes in order, the place and number of each one's ids, and all ids."""
+        self.known = np.zeros(0, np.uint64)
+        self.places, self.counts = np.zeros((2, 0), np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def cuts(self, texts: Texts) -> np.ndarray:
         """Where fragments start: at each text, and between two bytes that no token holds."""
@@ -80,39 +89,64 @@ class FragmentEncoder:
         start[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
         return np.flatnonzero(start)
 
-    def _encoded(self, fragments: list[bytes]) -> list[bytes]:
-        """Each fragment's ids as 32-bit integers."""
-        found = []
-        for start in range(0, len(fragments), 1000):
-            encodings = self.tokenizer.encode_batch_fast([f.decode() for f in fragments[start:start + 1000]], add_special_tokens=False)
-            found += [array("I", e.ids).tobytes() for e in encodings]
-        return found
+    def _encoded(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts between ``bounds`` end to end, and where each text's ids start."""
+        found, starts = array("I"), [0]
+        for first in range(0, len(bounds) - 1, 1000):
+            texts = [data[a:b].tobytes().decode() for a, b in pairwise(bounds[first:first + 1001].tolist())]
+            for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                found.extend(encoding.ids)
+                starts.append(len(found))
+        return np.array(found, np.uint32), np.array(starts, np.int64)
+
+    def _fragment_ids(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some fragments end to end, and how many each has.
+
+        Neighbours that meet at a certain cut are encoded as one text, which
+        gives the same ids in less time.
+        """
+        joined, places = _gather(data, starts, lengths), np.cumsum(lengths) - lengths
+        apart = np.ones(len(joined), bool)
+        apart[self.cuts(Texts(joined, np.array([0, len(joined)])))] = False
+        apart = apart[places]
+        apart[::TOGETHER] = True
+        ids, _ = self._encoded(joined, np.append(places[apart], len(joined)))
+        sizes = self.token_lengths[ids]
+        return ids, np.diff(np.searchsorted(np.cumsum(sizes) - sizes, np.append(places, len(joined))))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, and where each text's ids start."""
         starts = self.cuts(texts)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        ends = np.append(starts[1:], len(texts.data))
-        codes, places, which = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
+        sizes = np.diff(starts, append=len(texts.data))
+        codes, firsts, which = np.unique(texts.hashes(starts, starts + sizes), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        ids = list(map(self.known.get, codes.tolist()))
-        new = [i for i, found in enumerate(ids) if found is None]
-        for i, found in zip(new, self._encoded([texts.data[starts[p]:ends[p]].tobytes() for p in places[new]])):
-            ids[i] = found
-            if ends[places[i]] - starts[places[i]] <= LONGEST:
-                self.known[int(codes[i])] = found
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        all_ids = _gather(np.frombuffer(b"".join(ids), np.uint32), (np.cumsum(lengths) - lengths)[which], lengths[which])
-        before = np.concatenate([[0], np.cumsum(lengths[which])])
+            self._forget()
+        at = np.searchsorted(self.known, codes)
+        new = np.ones(len(codes), bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != codes[inside]
+        places, counts = np.zeros((2, len(codes)), np.int64)
+        places[~new], counts[~new] = self.places[at[~new]], self.counts[at[~new]]
+        ids = self.ids
+        if new.any():
+            # Long fragments come last, so that the ids to remember stand together.
+            long = sizes[firsts] > LONGEST
+            short = np.flatnonzero(new & ~long)
+            order = np.concatenate([short, np.flatnonzero(new & long)])
+            found, counts[order] = self._fragment_ids(texts.data, starts[firsts[order]], sizes[firsts[order]])
+            places[order] = len(ids) + np.cumsum(counts[order]) - counts[order]
+            ids = np.concatenate([ids, found])
+            self.ids = ids[:len(self.ids) + counts[short].sum()]
+            self.known, self.places, self.counts = (
+                np.insert(old, at[short], more[short]) for old, more in ((self.known, codes), (self.places, places), (self.counts, counts)))
+        all_ids = _gather(ids, places[which], counts[which])
+        before = np.concatenate([[0], np.cumsum(counts[which])])
         bounds = before[np.searchsorted(starts, texts.offsets)]
         # Fragments are told apart by 64-bit hashes; if two ever share one, the bytes show it.
         spelled = _gather(self.token_bytes, self.token_starts[all_ids], self.token_lengths[all_ids])
-        if not np.array_equal(spelled, texts.data):
-            parts = self._encoded([texts.data[a:b].tobytes() for a, b in zip(texts.offsets[:-1], texts.offsets[1:])])
-            return np.frombuffer(b"".join(parts), np.uint32), np.concatenate([[0], np.cumsum([len(p) // 4 for p in parts])])
-        return all_ids, bounds
+        return (all_ids, bounds) if np.array_equal(spelled, texts.data) else self._encoded(texts.data, texts.offsets)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; unknown ids give nothing, broken characters U+FFFD."""

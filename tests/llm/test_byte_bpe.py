@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tacticlens.llm.byte_bpe import decode_documents, default_tokenizer, encode_documents
+from tacticlens.llm.byte_bpe import FragmentEncoder, decode_documents, default_tokenizer, encode_documents
+from tacticlens.llm.words import slices
 from tests.llm.samples import odd_documents
 
 #: Made up: where the splitting pattern looks around, special tokens, and characters of every length.
@@ -22,6 +24,28 @@ def test_ids_equal_the_librarys(spark):
     assert [i for i, w in enumerate(wanted) if found[i] != w.ids] == []
 
 
+def test_fragments_are_encoded_many_at_a_time_and_only_once():
+    encoder, given = FragmentEncoder(default_tokenizer()), []
+    tokenizer = encoder.tokenizer
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recorder()
+    # Made-up words: every number from 0 to 29,999 in letters.
+    words = ["".join(chr(97 + int(d)) for d in str(n)) for n in range(30_000)]
+    (_, _, texts), = slices(pa.array([" ".join(words), None, "\n".join(reversed(words))]))
+    ids, bounds = encoder.encode(texts)
+    assert 0 < len(given) < 6000
+    given.clear()
+    again, _ = encoder.encode(texts)
+    assert given == [] and np.array_equal(again, ids)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [
+        tokenizer.encode(t, add_special_tokens=False).ids for t in (" ".join(words), "", "\n".join(reversed(words)))]
+
+
 def test_decoding_gives_the_texts_back(spark):
     docs = odd_documents(spark)
     back = decode_documents(encode_documents(docs))
